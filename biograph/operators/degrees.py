@@ -172,3 +172,67 @@ def approx_top_genes(edges: DataFrame, share: float = 0.01, gene_prefix: str = "
     counted = lines.groupBy("target").agg(F.count(F.lit(1)).alias("lines"))
     heavy = counted.where(F.col("lines") >= F.lit(bar))
     return heavy.select(F.col("target").alias("gene_id"), F.col("lines").cast("double"))
+
+
+# Reference SQL (DuckDB) for the exact counts, with default parameters.
+COMPOUND_DEGREES_SQL = """
+WITH t AS (
+  SELECT DISTINCT source,
+         CASE WHEN metaedge IN ('CbG', 'CuG', 'CdG') THEN 'G' ELSE 'D' END AS tag, target
+  FROM kg_edges
+  WHERE starts_with(source, 'Compound::') AND target IS NOT NULL
+    AND metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD'))
+SELECT source AS compound_id, count(*) FILTER (WHERE tag = 'G') AS gene_count,
+       count(*) FILTER (WHERE tag = 'D') AS disease_count
+FROM t GROUP BY source
+"""
+
+DRUGS_PER_DISEASE_SQL = """
+SELECT target AS disease_id, count(DISTINCT source) AS drug_count FROM kg_edges
+WHERE starts_with(source, 'Compound::') AND metaedge IN ('CtD', 'CpD') AND target IS NOT NULL
+GROUP BY target
+"""
+
+DRUG_COUNT_HISTOGRAM_SQL = f"""
+SELECT drug_count, count(*) AS disease_count FROM ({DRUGS_PER_DISEASE_SQL}) GROUP BY drug_count
+"""
+
+GENE_COMPOUND_COUNTS_SQL = """
+SELECT target AS gene_id, count(DISTINCT source) AS compound_count FROM kg_edges
+WHERE starts_with(source, 'Compound::') AND metaedge IN ('CbG', 'CuG', 'CdG')
+  AND target IS NOT NULL
+GROUP BY target
+"""
+
+TOP_COMPOUNDS_BY_GENES_SQL = f"""
+SELECT row_number() OVER (ORDER BY gene_count DESC, compound_id) AS rank,
+       compound_id, gene_count, disease_count
+FROM ({COMPOUND_DEGREES_SQL}) ORDER BY rank LIMIT 5
+"""
+
+TOP_DRUG_COUNT_GROUPS_SQL = f"""
+SELECT row_number() OVER (ORDER BY disease_count DESC, drug_count) AS rank,
+       drug_count, disease_count
+FROM ({DRUG_COUNT_HISTOGRAM_SQL}) ORDER BY rank LIMIT 5
+"""
+
+COMPOUND_NAMES_CTE = """
+compound_name AS (
+  SELECT id, coalesce(name, '') AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) AS rn
+    FROM kg_nodes WHERE kind = 'Compound') WHERE rn = 1)
+"""
+
+TOP_COMPOUND_NAMES_SQL = f"""
+WITH {COMPOUND_NAMES_CTE}, top AS ({TOP_COMPOUNDS_BY_GENES_SQL})
+SELECT top.rank, top.compound_id, coalesce(c.name, top.compound_id) AS compound_name,
+       top.gene_count
+FROM top LEFT JOIN compound_name c ON c.id = top.compound_id
+"""
+
+RESOLVE_COMPOUND_NAMES_SQL = f"""
+WITH {COMPOUND_NAMES_CTE}, d AS ({COMPOUND_DEGREES_SQL})
+SELECT d.compound_id, coalesce(c.name, d.compound_id) AS compound_name, d.gene_count,
+       d.disease_count
+FROM d LEFT JOIN compound_name c ON c.id = d.compound_id
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biograph.operators.lines import distinct_lines
-from biograph.operators.nodes import latest_nodes, node_ids
+from biograph.operators.nodes import GRAPH_NODES_CTE, latest_nodes, node_ids
 
 TRIPLE = ["source", "metaedge", "target"]
 
@@ -192,3 +192,137 @@ def node_degrees(graph_edge_table: DataFrame) -> DataFrame:
                           F.col("_end.direction").alias("direction")).agg(
         F.count(F.lit(1)).alias("degree"))
     return counts.select("id", "metaedge", "direction", "degree")
+
+
+# Reference SQL (DuckDB) for the edge operators with default parameters.
+# GRAPH_EDGES_CTE: the distinct usable triples between node ids.
+GRAPH_EDGES_CTE = """
+ge AS (
+  SELECT DISTINCT source, metaedge, target FROM kg_edges
+  WHERE metaedge IS NOT NULL AND target IS NOT NULL AND metaedge <> ''
+    AND source IN (SELECT id FROM kg_nodes) AND target IN (SELECT id FROM kg_nodes))
+"""
+
+LOAD_GRAPH_SQL = f"WITH {GRAPH_EDGES_CTE} SELECT * FROM ge"
+
+GRAPH_AS_OF_RELEASE_SQL = """
+SELECT DISTINCT source, metaedge, target FROM kg_edges
+WHERE release <= 6 AND metaedge IS NOT NULL AND target IS NOT NULL AND metaedge <> ''
+  AND source IN (SELECT id FROM kg_nodes WHERE release <= 6)
+  AND target IN (SELECT id FROM kg_nodes WHERE release <= 6)
+"""
+
+INCREMENTAL_GRAPH_LOAD_SQL = """
+WITH node_round AS (SELECT id, min(file_id // 1000000) AS r FROM kg_nodes GROUP BY id),
+u AS (
+  SELECT source, metaedge, target, file_id // 1000000 AS r FROM kg_edges
+  WHERE metaedge IS NOT NULL AND target IS NOT NULL AND metaedge <> '')
+SELECT u.source, u.metaedge, u.target, min(u.r) AS first_round
+FROM u JOIN node_round s ON s.id = u.source AND s.r <= u.r
+       JOIN node_round t ON t.id = u.target AND t.r <= u.r
+GROUP BY u.source, u.metaedge, u.target
+"""
+
+DROP_DANGLING_EDGES_SQL = """
+SELECT DISTINCT file_id, line_no, source, metaedge, target FROM kg_edges
+WHERE source IN (SELECT id FROM kg_nodes) AND target IN (SELECT id FROM kg_nodes)
+"""
+
+QUARANTINE_BAD_EDGES_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT file_id, line_no, source, metaedge, target,
+    CASE WHEN metaedge IS NULL OR target IS NULL THEN 'missing_field'
+         WHEN metaedge = '' THEN 'empty_code'
+         WHEN source NOT IN (SELECT id FROM kg_nodes) THEN 'unknown_source'
+         WHEN target NOT IN (SELECT id FROM kg_nodes) THEN 'unknown_target' END AS reason
+  FROM kg_edges) WHERE reason IS NOT NULL
+"""
+
+MERGE_EDGES_SQL = """
+WITH u AS (SELECT * FROM kg_edges
+           WHERE metaedge IS NOT NULL AND target IS NOT NULL AND metaedge <> ''),
+stored AS (
+  SELECT DISTINCT source, metaedge, target FROM u
+  WHERE release <= 6 AND source IN (SELECT id FROM kg_nodes WHERE release <= 6)
+    AND target IN (SELECT id FROM kg_nodes WHERE release <= 6)),
+incoming AS (
+  SELECT DISTINCT source, metaedge, target FROM u
+  WHERE release > 6 AND source IN (SELECT id FROM kg_nodes)
+    AND target IN (SELECT id FROM kg_nodes))
+SELECT * FROM stored UNION SELECT * FROM incoming
+"""
+
+METAEDGE_ENDPOINT_CHECK_SQL = f"""
+WITH {GRAPH_EDGES_CTE},
+k AS (
+  SELECT id, coalesce(kind, '') AS kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) AS rn
+    FROM kg_nodes) WHERE rn = 1),
+flagged AS (
+  SELECT ge.*, CASE WHEN m.code IS NULL THEN 'unknown_code'
+                    WHEN ks.kind <> m.source_kind THEN 'source_kind'
+                    WHEN kt.kind <> m.target_kind THEN 'target_kind' END AS problem
+  FROM ge LEFT JOIN metaedge_types m ON m.code = ge.metaedge
+          LEFT JOIN k ks ON ks.id = ge.source LEFT JOIN k kt ON kt.id = ge.target)
+SELECT * FROM flagged WHERE problem IS NOT NULL
+"""
+
+DUPLICATE_EDGE_REPORT_SQL = """
+SELECT source, metaedge, target, count(DISTINCT (file_id, line_no)) AS n_lines,
+       min(file_id) AS first_file_id
+FROM kg_edges WHERE metaedge IS NOT NULL AND target IS NOT NULL
+GROUP BY source, metaedge, target HAVING count(DISTINCT (file_id, line_no)) >= 2
+"""
+
+LATE_ROWS_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT file_id, line_no, release, loaded_at FROM kg_edges),
+f AS (SELECT release, min(loaded_at) AS first_at FROM l GROUP BY release),
+t AS (SELECT a.release, (SELECT min(b.first_at) FROM f b WHERE b.release > a.release) AS thr
+      FROM f a)
+SELECT l.release, count(*) AS lines,
+       count(*) FILTER (WHERE l.loaded_at > t.thr) AS late_lines,
+       coalesce(max(CASE WHEN l.loaded_at > t.thr
+                         THEN (epoch_us(l.loaded_at) - epoch_us(t.thr)) // 1000000 END), 0)
+         AS max_delay_seconds
+FROM l JOIN t ON l.release = t.release GROUP BY l.release
+"""
+
+RELEASE_CHANGES_SQL = """
+WITH r AS (SELECT release FROM kg_nodes UNION SELECT release FROM kg_edges),
+nn AS (SELECT r AS release, count(*) AS n FROM
+         (SELECT id, min(release) AS r FROM kg_nodes GROUP BY id) GROUP BY r),
+pr AS (
+  SELECT id, release, name, file_id, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, release ORDER BY file_id DESC, line_no DESC)
+      AS rn FROM kg_nodes) WHERE rn = 1),
+prev AS (
+  SELECT a.id, a.release, a.name,
+         (SELECT b.name FROM pr b WHERE b.id = a.id AND b.release < a.release
+          ORDER BY b.file_id DESC, b.line_no DESC LIMIT 1) AS prev_name,
+         EXISTS (SELECT 1 FROM pr b WHERE b.id = a.id AND b.release < a.release) AS has_prev
+  FROM pr a),
+rn AS (SELECT release, count(*) AS n FROM prev
+       WHERE has_prev AND name IS DISTINCT FROM prev_name GROUP BY release),
+ne AS (SELECT r AS release, count(*) AS n FROM
+         (SELECT source, metaedge, target, min(release) AS r FROM kg_edges
+          WHERE metaedge IS NOT NULL AND target IS NOT NULL GROUP BY ALL) GROUP BY r)
+SELECT r.release, coalesce(nn.n, 0) AS new_nodes, coalesce(rn.n, 0) AS renamed_nodes,
+       coalesce(ne.n, 0) AS new_edges
+FROM r LEFT JOIN nn USING (release) LEFT JOIN rn USING (release) LEFT JOIN ne USING (release)
+"""
+
+
+def _graph_sql(select: str) -> str:
+    return f"WITH {GRAPH_NODES_CTE}, {GRAPH_EDGES_CTE} {select}"
+
+
+GRAPH_SUMMARY_SQL = _graph_sql("""
+SELECT 'node' AS element, label AS type, count(*) AS n FROM gn GROUP BY label
+UNION ALL SELECT 'edge', metaedge, count(*) FROM ge GROUP BY metaedge
+""")
+
+NODE_DEGREES_SQL = _graph_sql("""
+SELECT id, metaedge, direction, count(*) AS degree FROM (
+  SELECT source AS id, metaedge, 'out' AS direction FROM ge
+  UNION ALL SELECT target, metaedge, 'in' FROM ge) GROUP BY ALL
+""")

@@ -83,3 +83,50 @@ def sign_edges(edges: DataFrame) -> DataFrame:
         edge_sign(F.col("metaedge")).alias("sign"),
     )
     return distinct_lines(signed.where(F.col("sign").isNotNull()))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the rows
+# of the selections above with their default parameters.
+NODES_OF_KIND_SQL = """
+SELECT DISTINCT file_id, line_no, id, name FROM kg_nodes WHERE kind = 'Compound'
+"""
+
+NORMALIZE_LABELS_SQL = """
+SELECT DISTINCT file_id, line_no, id,
+       CASE WHEN kind IN ('Disease', 'Gene', 'Compound', 'Anatomy') THEN kind ELSE 'Other' END
+         AS label
+FROM kg_nodes
+"""
+
+EDGES_OF_TYPE_SQL = """
+SELECT DISTINCT file_id, line_no, source, metaedge, target FROM kg_edges
+WHERE metaedge IN ('CuG', 'CdG')
+"""
+
+COMPOUND_EDGES_SQL = """
+SELECT DISTINCT file_id, line_no, source, metaedge, target FROM kg_edges
+WHERE starts_with(source, 'Compound::')
+"""
+
+TAG_EDGES_SQL = """
+SELECT DISTINCT source,
+       CASE WHEN metaedge IN ('CbG', 'CuG', 'CdG') THEN 'G' ELSE 'D' END AS tag, target
+FROM kg_edges
+WHERE starts_with(source, 'Compound::') AND target IS NOT NULL
+  AND metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD')
+"""
+
+ORIENT_EDGES_SQL = """
+SELECT DISTINCT file_id, line_no,
+       CASE WHEN metaedge IN ('CtD', 'CpD') THEN target ELSE source END AS anchor,
+       CASE WHEN metaedge IN ('CtD', 'CpD') THEN source ELSE target END AS neighbor,
+       metaedge AS relation
+FROM kg_edges
+WHERE target IS NOT NULL AND metaedge IN ('CtD', 'CpD', 'DlA', 'DuG', 'DdG', 'DaG')
+"""
+
+SIGN_EDGES_SQL = """
+SELECT DISTINCT file_id, line_no, source, metaedge, target,
+       CAST(CASE WHEN metaedge IN ('AuG', 'CuG') THEN 1 ELSE -1 END AS INTEGER) AS sign
+FROM kg_edges WHERE metaedge IN ('AuG', 'AdG', 'CuG', 'CdG')
+"""

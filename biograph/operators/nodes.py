@@ -110,3 +110,66 @@ def name_search(graph_node_table: DataFrame, term: str = "fib") -> DataFrame:
     return graph_node_table.where(
         F.lower(F.col("name")).contains(F.lower(F.lit(term)))
     ).select("label", "id", "name")
+
+
+# Reference SQL (DuckDB) for the node operators with default parameters.
+# LAST_ROW_CTE: every id's last delivered row.
+LAST_ROW_CTE = """
+last_row AS (
+  SELECT id, name, kind, file_id, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) AS rn
+    FROM kg_nodes) WHERE rn = 1)
+"""
+
+# GRAPH_NODES_CTE: one typed node per (label, id), named by its last row.
+GRAPH_NODES_CTE = """
+labelled AS (
+  SELECT *, CASE WHEN kind IN ('Disease', 'Gene', 'Compound', 'Anatomy') THEN kind
+                 ELSE 'Other' END AS label FROM kg_nodes),
+gn AS (
+  SELECT label, id, coalesce(name, '') AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY label, id ORDER BY file_id DESC, line_no DESC)
+      AS rn FROM labelled) WHERE rn = 1)
+"""
+
+LATEST_NODES_SQL = f"WITH {LAST_ROW_CTE} SELECT * FROM last_row"
+
+CHECK_UNIQUE_IDS_SQL = """
+SELECT kind AS label, id, count(DISTINCT (file_id, line_no)) AS n FROM kg_nodes
+WHERE kind IN ('Disease', 'Gene', 'Compound', 'Anatomy')
+GROUP BY kind, id HAVING count(DISTINCT (file_id, line_no)) > 1
+"""
+
+NODE_VERSIONS_SQL = """
+WITH l AS (SELECT DISTINCT id, name, kind, file_id, line_no, loaded_at FROM kg_nodes),
+s AS (
+  SELECT *, lag(name) OVER w AS pn, lag(kind) OVER w AS pk, row_number() OVER w AS rn
+  FROM l WINDOW w AS (PARTITION BY id ORDER BY file_id, line_no)),
+v AS (
+  SELECT * FROM s
+  WHERE rn = 1 OR NOT (pn IS NOT DISTINCT FROM name AND pk IS NOT DISTINCT FROM kind))
+SELECT id, row_number() OVER w AS version, name, kind, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY id ORDER BY file_id, line_no)
+"""
+
+UPSERT_NODES_SQL = """
+WITH labelled AS (
+  SELECT *, CASE WHEN kind IN ('Disease', 'Gene', 'Compound', 'Anatomy') THEN kind
+                 ELSE 'Other' END AS label FROM kg_nodes),
+stored AS (
+  SELECT label, id, coalesce(name, '') AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY label, id ORDER BY file_id DESC, line_no DESC)
+      AS rn FROM labelled WHERE release <= 6) WHERE rn = 1),
+incoming AS (
+  SELECT label, id, coalesce(name, '') AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY label, id ORDER BY file_id DESC, line_no DESC)
+      AS rn FROM labelled WHERE release > 6) WHERE rn = 1)
+SELECT s.* FROM stored s ANTI JOIN incoming i ON s.label = i.label AND s.id = i.id
+UNION ALL SELECT * FROM incoming
+"""
+
+NAME_SEARCH_SQL = f"""
+WITH {GRAPH_NODES_CTE}
+SELECT label, id, name FROM gn WHERE contains(lower(name), lower('fib'))
+"""

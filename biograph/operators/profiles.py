@@ -163,3 +163,114 @@ def answer_candidate_requests(requests: DataFrame, candidates: DataFrame) -> Dat
     asks = requests.where((F.col("ask") == "candidates") & F.col("disease_id").isNotNull())
     joined = asks.select("request_id", "disease_id").join(candidates, "disease_id")
     return joined.select("request_id", "disease_id", "compound_id", "compound_name", "rank")
+
+
+# Reference SQL (DuckDB) for the profile queries, with default parameters.
+_PROFILE_CTE = """
+last_row AS (
+  SELECT id, coalesce(name, '') AS name, kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) AS rn
+    FROM kg_nodes) WHERE rn = 1),
+o AS (
+  SELECT file_id, line_no,
+         CASE WHEN metaedge IN ('CtD', 'CpD') THEN target ELSE source END AS anchor,
+         CASE WHEN metaedge IN ('CtD', 'CpD') THEN source ELSE target END AS neighbor,
+         metaedge AS relation
+  FROM kg_edges
+  WHERE target IS NOT NULL AND metaedge IN ('CtD', 'CpD', 'DlA', 'DuG', 'DdG', 'DaG')),
+f AS (
+  SELECT anchor, neighbor, relation, file_id AS ff, line_no AS fl FROM (
+    SELECT *, row_number() OVER (PARTITION BY anchor, neighbor, relation
+                                 ORDER BY file_id, line_no) AS rn FROM o) WHERE rn = 1),
+diseases AS (SELECT id AS disease_id, name FROM last_row WHERE kind = 'Disease'),
+e AS (SELECT f.*, n.name FROM f JOIN last_row n ON n.id = f.neighbor
+      WHERE f.anchor IN (SELECT disease_id FROM diseases)),
+profiles AS (
+  SELECT d.disease_id, d.name,
+    coalesce((SELECT list({'id': e.neighbor, 'name': e.name, 'relation': e.relation}
+                          ORDER BY e.ff, e.fl) FROM e
+              WHERE e.anchor = d.disease_id AND e.relation IN ('CtD', 'CpD')), []) AS drugs,
+    coalesce((SELECT list({'id': e.neighbor, 'name': e.name, 'relation': e.relation}
+                          ORDER BY e.ff, e.fl) FROM e
+              WHERE e.anchor = d.disease_id AND e.relation IN ('DuG', 'DdG', 'DaG')), [])
+      AS genes,
+    coalesce((SELECT list({'id': e.neighbor, 'name': e.name} ORDER BY e.ff, e.fl) FROM e
+              WHERE e.anchor = d.disease_id AND e.relation = 'DlA'), []) AS anatomies
+  FROM diseases d),
+summaries AS (
+  SELECT disease_id, name,
+    CASE WHEN len(drugs) > 0 THEN array_to_string(list_transform(drugs, lambda x: x.name), ', ')
+         ELSE '(none)' END AS drugs,
+    CASE WHEN len(genes) > 0 THEN array_to_string(list_transform(genes, lambda x: x.name), ', ')
+         ELSE '(none)' END AS genes,
+    CASE WHEN len(anatomies) > 0
+         THEN array_to_string(list_transform(anatomies, lambda x: x.name), ', ')
+         ELSE '(none)' END AS anatomies
+  FROM profiles)
+"""
+
+FIRST_SEEN_NEIGHBORS_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT anchor, neighbor, relation, ff AS first_file_id, fl AS first_line_no FROM f
+"""
+
+ATTACH_NEIGHBORS_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT DISTINCT o.file_id, o.line_no, o.anchor, o.neighbor, n.name, o.relation
+FROM o JOIN last_row n ON n.id = o.neighbor
+"""
+
+BUILD_DISEASE_PROFILES_SQL = f"WITH {_PROFILE_CTE} SELECT * FROM profiles"
+
+LOOKUP_PROFILE_SQL = f"""
+WITH {_PROFILE_CTE} SELECT * FROM profiles WHERE disease_id = 'Disease::DZ:0000001'
+"""
+
+DISEASE_SUMMARIES_SQL = f"WITH {_PROFILE_CTE} SELECT * FROM summaries"
+
+DISEASE_GENE_COUNTS_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT disease_id, len(list_filter(genes, lambda x: x.relation = 'DuG')) AS up_count,
+       len(list_filter(genes, lambda x: x.relation = 'DdG')) AS down_count,
+       len(list_filter(genes, lambda x: x.relation = 'DaG')) AS assoc_count
+FROM profiles
+"""
+
+ANSWER_PROFILE_REQUESTS_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT r.request_id, s.* FROM lookup_requests r JOIN summaries s ON s.disease_id = r.disease_id
+WHERE r.ask = 'profile'
+"""
+
+REQUESTED_DISEASE_COUNTS_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT r.disease_id, r.ask, count(*) AS requests,
+       r.disease_id IN (SELECT disease_id FROM profiles) AS known
+FROM lookup_requests r WHERE r.disease_id IS NOT NULL GROUP BY r.disease_id, r.ask
+"""
+
+COMPOUND_PROFILES_SQL = """
+WITH last_row AS (
+  SELECT id, coalesce(name, '') AS name, kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) AS rn
+    FROM kg_nodes) WHERE rn = 1),
+f AS (
+  SELECT source AS anchor, target AS neighbor, metaedge AS relation, file_id AS ff,
+         line_no AS fl FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, target, metaedge
+                                 ORDER BY file_id, line_no) AS rn FROM kg_edges
+    WHERE target IS NOT NULL AND metaedge IN ('CtD', 'CpD', 'CbG', 'CuG', 'CdG'))
+  WHERE rn = 1),
+compounds AS (SELECT id AS compound_id, name FROM last_row WHERE kind = 'Compound'),
+e AS (SELECT f.*, n.name FROM f JOIN last_row n ON n.id = f.neighbor
+      WHERE f.anchor IN (SELECT compound_id FROM compounds))
+SELECT c.compound_id, c.name,
+  coalesce((SELECT list({'id': e.neighbor, 'name': e.name, 'relation': e.relation}
+                        ORDER BY e.ff, e.fl) FROM e
+            WHERE e.anchor = c.compound_id AND e.relation IN ('CtD', 'CpD')), []) AS diseases,
+  coalesce((SELECT list({'id': e.neighbor, 'name': e.name, 'relation': e.relation}
+                        ORDER BY e.ff, e.fl) FROM e
+            WHERE e.anchor = c.compound_id AND e.relation IN ('CbG', 'CuG', 'CdG')), [])
+    AS genes
+FROM compounds c
+"""

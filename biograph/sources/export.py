@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.functions import fixed_width
+from biograph.operators.degrees import (
+    TOP_COMPOUND_NAMES_SQL,
+    TOP_COMPOUNDS_BY_GENES_SQL,
+    TOP_DRUG_COUNT_GROUPS_SQL,
+)
 from biograph.sources.store import VersionedTable
 
 # Line layouts of the three sections (printf style; values are never cut).
@@ -55,3 +60,21 @@ def read_report_section(spark: SparkSession, root: str, section: str) -> DataFra
     table = VersionedTable(spark, f"{root}/{section}")
     version = table.latest()
     return None if version is None else spark.read.text(table.data_path(version))
+
+
+# Reference SQL (DuckDB) for the report lines, k = 5.
+def _report_sql() -> str:
+    return f"""
+SELECT 'top_compounds' AS section, rank,
+       printf('{TOP_COMPOUNDS_FORMAT}', compound_id, gene_count, disease_count) AS line
+FROM ({TOP_COMPOUNDS_BY_GENES_SQL})
+UNION ALL
+SELECT 'drug_count_groups', rank, printf('{DRUG_COUNT_GROUPS_FORMAT}', drug_count, disease_count)
+FROM ({TOP_DRUG_COUNT_GROUPS_SQL})
+UNION ALL
+SELECT 'top_compound_names', rank, printf('{TOP_COMPOUND_NAMES_FORMAT}', compound_name, gene_count)
+FROM ({TOP_COMPOUND_NAMES_SQL})
+"""
+
+
+DEGREE_REPORT_EXPORT_SQL = _report_sql()

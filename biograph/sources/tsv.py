@@ -106,3 +106,25 @@ def scan_edges_strict(lines: DataFrame) -> DataFrame:
 def scan_nodes_positional(lines: DataFrame) -> DataFrame:
     """Node lines by position, keeping lines with at least three fields."""
     return _scan_by_position(lines, NODE_FIELDS, exact=False)
+
+
+# Reference SQL (DuckDB) for the positional dialect.
+_POSITIONAL_CTE = """
+c AS (SELECT file_id, line_no,
+             CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END
+               AS line FROM {table}),
+h AS (SELECT file_id, line AS header FROM c WHERE line_no = 1),
+p AS (SELECT c.file_id, c.line_no, string_split(c.line, chr(9)) AS parts
+      FROM c LEFT JOIN h ON h.file_id = c.file_id
+      WHERE h.header IS NULL OR c.line <> h.header)
+"""
+
+SCAN_EDGES_STRICT_SQL = "WITH " + _POSITIONAL_CTE.format(table="edge_lines") + """
+SELECT file_id, line_no, parts[1] AS source, parts[2] AS metaedge, parts[3] AS target
+FROM p WHERE len(parts) = 3
+"""
+
+SCAN_NODES_POSITIONAL_SQL = "WITH " + _POSITIONAL_CTE.format(table="node_lines") + """
+SELECT file_id, line_no, parts[1] AS id, parts[2] AS name, parts[3] AS kind
+FROM p WHERE len(parts) >= 3
+"""
