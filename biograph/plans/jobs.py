@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biograph.operators import algorithms as alg
 from biograph.operators import degrees as deg
 from biograph.operators import edges as edg
 from biograph.operators import lines as lin
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
 from biograph.operators import profiles as prof
+from biograph.operators import similarity as sim
 from biograph.plans.graph_load import (
     GraphStore,
     IncrementalGraphStore,
@@ -363,3 +365,38 @@ def scan_edges_strict(spark, data_dir):
 
 def scan_nodes_positional(spark, data_dir):
     return tsv.scan_nodes_positional(read_table(spark, data_dir, "node_lines"))
+
+
+# -- similarity and whole-graph algorithms -------------------------------------
+
+def compound_similarity(spark, data_dir, min_jaccard=0.5):
+    genes = lin.tag_edges(_edges(spark, data_dir)).where(F.col("tag") == "G")
+    return sim.jaccard_pairs(genes, "source", "target", min_jaccard, "compound_a", "compound_b")
+
+
+def approx_compound_similarity(spark, data_dir, min_jaccard=0.5):
+    genes = lin.tag_edges(_edges(spark, data_dir)).where(F.col("tag") == "G")
+    return sim.minhash_pairs(genes, "source", "target", min_jaccard,
+                             left="compound_a", right="compound_b")
+
+
+def disease_similarity(spark, data_dir, min_jaccard=0.3):
+    profiles = profile_store(spark, data_dir).profiles()
+    genes = profiles.select("disease_id", F.explode("genes.id").alias("gene_id"))
+    return sim.jaccard_pairs(genes, "disease_id", "gene_id", min_jaccard,
+                             "disease_a", "disease_b")
+
+
+def connected_components(spark, data_dir):
+    gn, ge = _graph(spark, data_dir)
+    return alg.connected_components(gn, ge)
+
+
+def k_hop_neighborhood(spark, data_dir, source="Disease::DZ:0000001", k=2):
+    gn, ge = _graph(spark, data_dir)
+    return alg.k_hop_neighborhood(gn, ge, source, k)
+
+
+def pagerank(spark, data_dir):
+    gn, ge = _graph(spark, data_dir)
+    return alg.pagerank(gn, ge)

@@ -42,3 +42,14 @@ def store_for(spark: SparkSession, input_dir: str, name: str) -> str:
     """A stable store folder for one input folder, under the checkpoint root."""
     digest = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/biograph-store/{digest}/{name}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return a
+    DataFrame reading it, so iterative jobs keep short plans and survive the
+    loss of executors (the data is on shared storage, not on executors)."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
+    return df.checkpoint(eager=True)
