@@ -400,3 +400,36 @@ def k_hop_neighborhood(spark, data_dir, source="Disease::DZ:0000001", k=2):
 def pagerank(spark, data_dir):
     gn, ge = _graph(spark, data_dir)
     return alg.pagerank(gn, ge)
+
+
+# Reference SQL (DuckDB) for the exact similarity joins: every pair sharing a
+# gene, scored directly.
+COMPOUND_SIMILARITY_SQL = """
+WITH g AS (SELECT DISTINCT source AS k, target AS t FROM kg_edges
+           WHERE starts_with(source, 'Compound::') AND target IS NOT NULL
+             AND metaedge IN ('CbG', 'CuG', 'CdG')),
+s AS (SELECT k, count(*) AS n FROM g GROUP BY k),
+p AS (SELECT a.k AS compound_a, b.k AS compound_b, count(*) AS shared
+      FROM g a JOIN g b ON a.t = b.t AND a.k < b.k GROUP BY a.k, b.k)
+SELECT p.compound_a, p.compound_b, p.shared,
+       p.shared / (sa.n + sb.n - p.shared) AS jaccard
+FROM p JOIN s sa ON sa.k = p.compound_a JOIN s sb ON sb.k = p.compound_b
+WHERE p.shared / (sa.n + sb.n - p.shared) >= 0.5
+"""
+
+
+def _disease_similarity_sql() -> str:
+    return f"""
+WITH profiles AS ({prof.BUILD_DISEASE_PROFILES_SQL}),
+g AS (SELECT DISTINCT disease_id AS k, unnest(list_transform(genes, lambda x: x.id)) AS t
+      FROM profiles),
+s AS (SELECT k, count(*) AS n FROM g GROUP BY k),
+p AS (SELECT a.k AS disease_a, b.k AS disease_b, count(*) AS shared
+      FROM g a JOIN g b ON a.t = b.t AND a.k < b.k GROUP BY a.k, b.k)
+SELECT p.disease_a, p.disease_b, p.shared, p.shared / (sa.n + sb.n - p.shared) AS jaccard
+FROM p JOIN s sa ON sa.k = p.disease_a JOIN s sb ON sb.k = p.disease_b
+WHERE p.shared / (sa.n + sb.n - p.shared) >= 0.3
+"""
+
+
+DISEASE_SIMILARITY_SQL = _disease_similarity_sql()
