@@ -43,6 +43,17 @@ def write_edge_table(edges: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("metaedge").parquet(path))
 
 
+NODE_DELTA_SCHEMA = T.StructType([
+    T.StructField("label", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("name", T.StringType()), T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+])
+EDGE_DELTA_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("metaedge", T.StringType()),
+    T.StructField("target", T.StringType()), T.StructField("first_round", T.LongType()),
+])
+
+
 class GraphStore:
     """Committed versions of a typed graph under ``root``."""
 
@@ -148,12 +159,12 @@ class IncrementalGraphStore:
                 for r in self.applied_rounds()]
 
     def node_deltas(self) -> DataFrame | None:
-        paths = [m["nodes"] for m in self._manifests()]
-        return self.spark.read.parquet(*paths) if paths else None
+        paths = [m["nodes"] for m in self._manifests() if m["nodes"]]
+        return self.spark.read.schema(NODE_DELTA_SCHEMA).parquet(*paths) if paths else None
 
     def edge_deltas(self) -> DataFrame | None:
-        paths = [m["edges"] for m in self._manifests()]
-        return self.spark.read.parquet(*paths) if paths else None
+        paths = [m["edges"] for m in self._manifests() if m["edges"]]
+        return self.spark.read.schema(EDGE_DELTA_SCHEMA).parquet(*paths) if paths else None
 
     def nodes(self) -> DataFrame | None:
         """Current node table: per (label, id) the name of its last row so far."""
@@ -164,9 +175,12 @@ class IncrementalGraphStore:
                                                   .alias("_last"))
         return last.select("label", "id", F.col("_last.name").alias("name"))
 
-    def edges(self) -> DataFrame | None:
+    def edges(self) -> DataFrame:
         """Stored edges with the round in which each was first stored."""
-        return self.edge_deltas()
+        deltas = self.edge_deltas()
+        if deltas is None:
+            return self.spark.createDataFrame([], EDGE_DELTA_SCHEMA)
+        return deltas
 
     def apply_round(self, r: int, nodes: DataFrame, edges: DataFrame) -> bool:
         """Apply round ``r`` from the delivered tables; False when already applied."""
@@ -199,20 +213,82 @@ class IncrementalGraphStore:
         write_text(self.spark, marker, json.dumps({"nodes": node_path, "edges": edge_path}))
         return True
 
+    def _pending_rounds(self, nodes: DataFrame, edges: DataFrame) -> list[int]:
+        last = self.last_applied()
+        rounds_df = nodes.select(_round().alias("r")).union(edges.select(_round().alias("r")))
+        if last is not None:
+            rounds_df = rounds_df.where(F.col("r") > last)
+        # One row per delivery round: a short list for the driver.
+        return sorted(int(row.r) for row in rounds_df.distinct().collect())
+
     def apply_all(self, nodes: DataFrame, edges: DataFrame) -> list[int]:
-        """Apply every delivered round not yet applied, in ascending order."""
-        rounds_df = nodes.select((F.col("file_id") / self.ROUND).cast("bigint").alias("r")) \
-            .union(edges.select((F.col("file_id") / self.ROUND).cast("bigint").alias("r"))) \
-            .distinct()
-        # One row per delivery round: a short list for the driver's loop.
-        rounds = sorted(int(row.r) for row in rounds_df.collect())
-        done = set(self.applied_rounds())
+        """Apply every delivered round not yet applied, one round at a time."""
         applied = []
-        for r in rounds:
-            if r not in done and self.apply_round(r, nodes, edges):
+        for r in self._pending_rounds(nodes, edges):
+            if self.apply_round(r, nodes, edges):
                 applied.append(r)
         return applied
 
+    def apply_pending(self, nodes: DataFrame, edges: DataFrame) -> list[int]:
+        """Apply all pending rounds with one pass over the deliveries.
+
+        The stored result is the same as applying the rounds one by one: a
+        node id counts from the first round holding one of its rows, an edge
+        row of round r is valid when both endpoints count from round r or
+        earlier, and an edge is first stored in its smallest valid round
+        unless an earlier applied round already stored it.  The deltas of all
+        pending rounds are written in one job, partitioned by round, and the
+        rounds are then committed one marker at a time in ascending order, so
+        a stop between markers resumes with the first uncommitted round."""
+        pending = self._pending_rounds(nodes, edges)
+        if not pending:
+            return []
+        last = self.last_applied()
+        newer = _round() > F.lit(-1 if last is None else last)
+        attempt = new_version_id()
+        node_root = f"{self.root}/nodes/batch/{attempt}"
+        edge_root = f"{self.root}/edges/batch/{attempt}"
+
+        round_nodes = nodes.where(newer).withColumn("round", _round())
+        labelled = round_nodes.select("id", "name", "file_id", "line_no", "round",
+                                      graph_label(F.col("kind")).alias("label"))
+        per_round = labelled.groupBy("round", "label", "id").agg(
+            F.max(F.struct("file_id", "line_no", "name")).alias("_last"))
+        per_round.select("label", "id", null_as_empty(F.col("_last.name")).alias("name"),
+                         F.col("_last.file_id").alias("file_id"),
+                         F.col("_last.line_no").alias("line_no"), "round") \
+            .write.mode("errorifexists").partitionBy("round").parquet(node_root)
+
+        first_round = round_nodes.groupBy("id").agg(F.min("round").alias("r"))
+        prior_nodes = self.node_deltas()
+        if prior_nodes is not None:
+            first_round = first_round.unionByName(
+                prior_nodes.select("id").distinct().select("id", F.lit(-1).cast("bigint")
+                                                           .alias("r"))
+            ).groupBy("id").agg(F.min("r").alias("r"))
+        rows = usable_edges(edges.where(newer)).select(*TRIPLE, _round().alias("round")) \
+            .distinct()
+        src = first_round.select(F.col("id").alias("source"), F.col("r").alias("_rs"))
+        dst = first_round.select(F.col("id").alias("target"), F.col("r").alias("_rt"))
+        valid = rows.join(src, "source").join(dst, "target").where(
+            (F.col("_rs") <= F.col("round")) & (F.col("_rt") <= F.col("round")))
+        fresh = valid.groupBy(*TRIPLE).agg(F.min("round").alias("first_round"))
+        prior_edges = self.edge_deltas()
+        if prior_edges is not None:
+            fresh = fresh.join(prior_edges.select(*TRIPLE), TRIPLE, "left_anti")
+        fresh.select(*TRIPLE, "first_round", F.col("first_round").alias("round")) \
+            .write.mode("errorifexists").partitionBy("round").parquet(edge_root)
+
+        for r in pending:
+            parts = {"nodes": f"{node_root}/round={r}", "edges": f"{edge_root}/round={r}"}
+            manifest = {k: (v if path_exists(self.spark, v) else None) for k, v in parts.items()}
+            write_text(self.spark, f"{self.root}/_rounds/{r:012d}", json.dumps(manifest))
+        return pending
+
+
+def _round():
+    return F.expr("file_id div 1000000")
+
 
 def graph_nodes_with_position(nodes: DataFrame) -> DataFrame:
     """Last row per (label, id) with its position, for round deltas."""

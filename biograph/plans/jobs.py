@@ -166,7 +166,7 @@ def merge_edges(spark, data_dir, split=6):
 
 def incremental_graph_load(spark, data_dir):
     store = IncrementalGraphStore(spark, _store(spark, data_dir, "incremental"))
-    store.apply_all(_nodes(spark, data_dir), _edges(spark, data_dir))
+    store.apply_pending(_nodes(spark, data_dir), _edges(spark, data_dir))
     return store.edges().select(*edg.TRIPLE, "first_round")
 
 
