@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings worth having for graph jobs: adaptive execution re-plans joins at
@@ -47,9 +48,18 @@ def store_for(spark: SparkSession, input_dir: str, name: str) -> str:
 def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and return a
     DataFrame reading it, so iterative jobs keep short plans and survive the
-    loss of executors (the data is on shared storage, not on executors)."""
+    loss of executors (the data is on shared storage, not on executors).
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the count and again for the write; the result
+    keeps ``df``'s partitioning, so a later join on the same key need not
+    shuffle it again."""
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
