@@ -12,6 +12,7 @@ from biograph.operators import algorithms as alg
 from biograph.operators import degrees as deg
 from biograph.operators import edges as edg
 from biograph.operators import lines as lin
+from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
 from biograph.operators import profiles as prof
@@ -402,6 +403,11 @@ def pagerank(spark, data_dir):
     return alg.pagerank(gn, ge)
 
 
+def treats_link_prediction(spark, data_dir):
+    gn, ge = _graph(spark, data_dir)
+    return lp.treats_link_prediction(gn, ge)
+
+
 # Reference SQL (DuckDB) for the exact similarity joins: every pair sharing a
 # gene, scored directly.
 COMPOUND_SIMILARITY_SQL = """
