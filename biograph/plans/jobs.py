@@ -403,6 +403,11 @@ def pagerank(spark, data_dir):
     return alg.pagerank(gn, ge)
 
 
+def treats_path_features(spark, data_dir):
+    gn, ge = _graph(spark, data_dir)
+    return lp.path_features(gn, ge)
+
+
 def treats_link_prediction(spark, data_dir):
     gn, ge = _graph(spark, data_dir)
     return lp.treats_link_prediction(gn, ge)

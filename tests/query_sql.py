@@ -3,6 +3,7 @@
 from biograph.operators import degrees as deg
 from biograph.operators import edges as edg
 from biograph.operators import lines as lin
+from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
 from biograph.operators import profiles as prof
@@ -67,4 +68,5 @@ QUERIES = {
     "compound_profiles": (jobs.compound_profiles, prof.COMPOUND_PROFILES_SQL),
     "compound_similarity": (jobs.compound_similarity, jobs.COMPOUND_SIMILARITY_SQL),
     "disease_similarity": (jobs.disease_similarity, jobs.DISEASE_SIMILARITY_SQL),
+    "treats_path_features": (jobs.treats_path_features, lp.TREATS_PATH_FEATURES_SQL),
 }
