@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from biograph.functions import graph_label, null_as_empty
 from biograph.operators.lines import distinct_lines
 from biograph.schema import KNOWN_LABELS
+from biograph.session import cut_lineage
 
 
 def _last_by_position(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -70,27 +71,72 @@ def check_unique_ids(nodes: DataFrame, labels: tuple[str, ...] = KNOWN_LABELS) -
     return counts.where(F.col("n") > 1)
 
 
-def node_versions(nodes: DataFrame) -> DataFrame:
+def node_versions(nodes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Version history per id: a version starts at the id's first row and at
     every row whose (name, kind) differs from the previous row's.
 
-    Uses a window per id; it spills to disk, so a very long history only
-    makes its own task slower."""
+    No task holds a whole history.  Lines are range-partitioned by
+    (id, file_id, line_no) into ``partitions`` (by default the session's
+    shuffle partitions), so a long history is split over several partitions,
+    and each partition is scanned in order on its own.  Only a partition's
+    first id can continue from an earlier partition and only its last id into
+    a later one; tables with one or two rows per partition carry those links
+    (the row before the partition, version offsets, the next version start).
+    The partitioned lines are written to the checkpoint folder so every
+    branch sees the same partitions."""
+    order = ["id", "file_id", "line_no"]
     rows = distinct_lines(nodes.select("id", "name", "kind", "file_id", "line_no", "loaded_at"))
-    by_pos = Window.partitionBy("id").orderBy("file_id", "line_no")
-    prev_name = F.lag("name").over(by_pos)
-    prev_kind = F.lag("kind").over(by_pos)
-    first = F.row_number().over(by_pos) == 1
-    changed = first | ~(prev_name.eqNullSafe(F.col("name")) & prev_kind.eqNullSafe(F.col("kind")))
-    starts = rows.withColumn("_start", changed).where("_start")
-    by_start = Window.partitionBy("id").orderBy("file_id", "line_no")
-    return starts.select(
+    ranged = rows.repartitionByRange(partitions, *order) if partitions \
+        else rows.repartitionByRange(*order)
+    ranged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
+
+    # one row per non-empty partition: its first id, last id and the last row
+    # of the partition before it
+    ends = ranged.groupBy("_part").agg(F.min(F.struct(*order)).alias("_first"),
+                                       F.max(F.struct(*order, "name", "kind")).alias("_last"))
+    ends = ends.select("_part", F.col("_first.id").alias("first_id"),
+                       F.col("_last.id").alias("last_id"),
+                       F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+
+    in_part = Window.partitionBy("_part").orderBy(*order)
+    lined = ranged.withColumn("_prev", F.lag(F.struct("id", "name", "kind")).over(in_part)) \
+        .join(F.broadcast(ends.select("_part", "_before")), "_part")
+    first_in_part = F.col("_prev").isNull()
+
+    def prev(field):
+        return F.when(first_in_part, F.col(f"_before.{field}")).otherwise(F.col(f"_prev.{field}"))
+    same = prev("id").eqNullSafe(F.col("id")) & prev("name").eqNullSafe(F.col("name")) \
+        & prev("kind").eqNullSafe(F.col("kind"))
+    starts = lined.where(~same).select("_part", "id", "name", "kind", "file_id", "line_no",
+                                       "loaded_at")
+
+    per_id = Window.partitionBy("_part", "id").orderBy("file_id", "line_no")
+    local = starts.select("_part", "id", "name", "kind", "loaded_at",
+                          F.row_number().over(per_id).alias("_n"),
+                          F.lead("loaded_at").over(per_id).alias("_next"))
+
+    # ids that may span partitions: the first and last id of each partition
+    edge_ids = ends.select("_part", F.col("first_id").alias("id")).unionByName(
+        ends.select("_part", F.col("last_id").alias("id"))).distinct()
+    spans = starts.join(F.broadcast(edge_ids), ["_part", "id"], "left_semi") \
+        .groupBy("_part", "id").agg(
+            F.count(F.lit(1)).alias("_count"),
+            F.min(F.struct("file_id", "line_no", "loaded_at")).alias("_first_start"))
+    chain = Window.partitionBy("id").orderBy("_part")
+    links = spans.select(
+        "_part", "id",
+        F.coalesce(F.sum("_count").over(chain.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lead(F.col("_first_start.loaded_at")).over(chain).alias("_next_start"))
+
+    out = local.join(F.broadcast(links), ["_part", "id"], "left")
+    return out.select(
         "id",
-        F.row_number().over(by_start).cast("bigint").alias("version"),
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_n")).cast("bigint").alias("version"),
         "name",
         "kind",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(by_start).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_start")).alias("valid_to"),
     )
 
 
