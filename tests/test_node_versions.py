@@ -53,3 +53,20 @@ def test_split_history_matches_sequential_scan(spark, partitions):
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted((tuple(r) for r in node_versions(df, partitions).collect()), key=repr)
     assert got == sequential_versions(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 32])
+def test_row_numbers_of_a_split_key(spark, partitions):
+    from biograph.operators.ordering import row_number_within
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randrange(5)}", rng.choice(["x", "y", None]), i)
+            for i in range(700)]
+    df = spark.createDataFrame(rows, "key string, label string, i int")
+    got = sorted((tuple(r) for r in row_number_within(df, "key", ["label", "i"], "n",
+                                                      partitions).collect()), key=repr)
+    want = []
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key),
+                      key=lambda r: (r[1] is not None, r[1] or "", r[2]))
+        want += [(k, label, i, n + 1) for n, (k, label, i) in enumerate(mine)]
+    assert got == sorted(want, key=repr)
