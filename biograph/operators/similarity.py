@@ -23,9 +23,11 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.operators.ordering import row_number_within
+
 _EPS = 1e-9
 
 
@@ -44,12 +46,9 @@ def jaccard_pairs(sets: DataFrame, key: str, token: str, min_jaccard: float,
         .where(F.col("k").isNotNull() & F.col("tok").isNotNull()).distinct()
     freq = entries.groupBy("tok").agg(F.count(F.lit(1)).alias("_df"))
     ranked = entries.join(freq, "tok")
-    by_rarity = Window.partitionBy("k").orderBy("_df", "tok")
-    pos = ranked.select(
-        "k", "tok",
-        F.row_number().over(by_rarity).alias("pos"),
-        F.count(F.lit(1)).over(Window.partitionBy("k")).alias("size"),
-    )
+    sizes = entries.groupBy("k").agg(F.count(F.lit(1)).alias("size"))
+    pos = row_number_within(ranked, "k", ["_df", "tok"], "pos").join(sizes, "k") \
+        .select("k", "tok", "pos", "size")
     prefix = pos.where(F.col("pos") <= F.col("size") - _required(t, F.col("size")) + 1)
     prefix = prefix.withColumn("rem", F.col("size") - F.col("pos"))
 
