@@ -14,6 +14,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (the de-duplication of every stored edge, running
+    # counts) kept in RocksDB on local disk rather than on the JVM heap, so
+    # it can grow with the graph.  Takes effect for streams started after it
+    # is set; a stream keeps the store it was first started with.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

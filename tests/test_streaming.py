@@ -112,3 +112,19 @@ def test_profile_requests_stream(spark, dirs):
     static = spark.createDataFrame([(*r, None) for b in batches for r in b], schema)
     assert sorted(r.request_id for r in prof.answer_profile_requests(static, summaries)
                   .collect()) == [1, 5]
+
+
+def test_recommended_state_store_restarts(spark, dirs):
+    from biograph.session import RECOMMENDED_CONF
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        for i, b in enumerate(BATCHES):
+            land(spark, dirs["land"], b, i)
+            counts.stream_compound_degrees(spark, stream(spark, dirs["land"]), dirs["out"],
+                                           dirs["ckpt"])
+        got = spark_rows(counts.compound_degree_counts(spark, dirs["out"]))
+        assert got == spark_rows(deg.compound_degrees(all_rows(spark)))
+    finally:
+        spark.conf.set(key, before)
