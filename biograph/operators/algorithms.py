@@ -2,13 +2,15 @@
 k-hop neighbourhoods and PageRank.
 
 Each iteration is a join plus a grouped aggregate; the state between
-iterations is checkpointed to the shared checkpoint folder, which keeps plans
-short and lets a job survive lost executors.  The only values brought to the
+iterations is checkpointed to the shared checkpoint folder (PageRank: every
+few rounds, cached in between), which keeps plans short and lets a job
+survive lost executors.  The only values brought to the
 driver are per-iteration scalars (a change count, a rank mass).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def k_hop_neighborhood(graph_node_table: DataFrame, graph_edge_table: DataFrame,
 
 
 def pagerank(graph_node_table: DataFrame, graph_edge_table: DataFrame, damping: float = 0.85,
-             tol: float = 1e-5, max_iter: int = 200) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
     """(id, rank): PageRank with uniform teleport and dangling mass spread
     evenly; each distinct graph edge is one link.  Iterates until no rank
     changes by more than ``tol`` relative, so ranks are within about
@@ -107,20 +109,32 @@ def pagerank(graph_node_table: DataFrame, graph_edge_table: DataFrame, damping:
                         .select("id", F.coalesce("deg", F.lit(0)).alias("deg"),
                                 F.lit(1.0 / n).alias("rank")))
     dangling = state.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    cached = None
+    for i in range(max_iter):
         contrib = weighted.join(state.select(F.col("id").alias("src"), "rank"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = state.join(contrib, "id", "left").select(
             "id", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"))
-        new = cut_lineage(new)
+        # Every few rounds the ranks go to the checkpoint folder; in between
+        # they are cached, so a lost executor recomputes at most a few rounds.
+        if (i + 1) % checkpoint_every == 0:
+            new = cut_lineage(new)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
             F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if new.is_cached else None
         state = new.select("id", "deg", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    if cached is not None:
+        state = cut_lineage(state)
+        cached.unpersist()
     return state.select("id", "rank")
