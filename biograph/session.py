@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
@@ -33,11 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables and lineage cuts live under it, so that every executor and
-    every later job sees them.  Raises when the session names no such folder.
+    every later job sees them.  A local-mode session that names none gets a
+    scratch folder of its own; any other session without one raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: all its tasks share this machine's disk,
+        # so a scratch folder of its own is a shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="biograph-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
