@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from biograph.operators.profiles import answer_profile_requests
+from biograph.session import cut_lineage
 from biograph.streaming.common import run
 
 ANSWER_COLUMNS = ["request_id", "disease_id", "name", "drugs", "genes", "anatomies"]
@@ -19,7 +20,8 @@ def stream_profile_requests(spark: SparkSession, request_stream: DataFrame,
                             summaries: DataFrame, answers_dir: str, checkpoint_dir: str,
                             available_now: bool = True):
     """Write an answer row for every profile request of a known disease."""
-    answers = answer_profile_requests(request_stream, summaries)
+    # one row per disease, materialised once rather than recomputed per batch
+    answers = answer_profile_requests(request_stream, cut_lineage(summaries))
     writer = (answers.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", answers_dir))
     return run(writer, available_now)
