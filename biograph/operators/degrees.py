@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from biograph.operators.lines import tag_edges
 from biograph.operators.nodes import compound_names
 from biograph.schema import COMPOUND_PREFIX, DRUG_CODES, GENE_HIT_CODES
+from biograph.session import cut_lineage
 
 
 def compound_degrees(edges: DataFrame, prefix: str = COMPOUND_PREFIX) -> DataFrame:
@@ -100,11 +101,18 @@ def resolve_compound_names(degrees: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def top_compound_names(edges: DataFrame, nodes: DataFrame, k: int = 5) -> DataFrame:
-    """The top compounds by gene count under their display names.
+    """The top compounds by gene count under their display names."""
+    return name_top_compounds(top_compounds_by_genes(edges, k), nodes)
 
-    The top-k side has at most k rows, so it is broadcast and the compound
-    node rows are cut down to those ids before their last-row reduction."""
-    top = top_compounds_by_genes(edges, k)
+
+def name_top_compounds(top: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Display names for an already ranked top-k of compounds.
+
+    The k rows are materialised once in the checkpoint folder, so the edge
+    aggregation behind them runs once although two branches read them.  They
+    are at most k rows, so they are broadcast, and the compound node rows are
+    cut down to those ids before their last-row reduction."""
+    top = cut_lineage(top)
     wanted = F.broadcast(top.select(F.col("compound_id").alias("id")))
     names = compound_names(nodes.join(wanted, "id", "left_semi")).select(
         F.col("id").alias("compound_id"), F.col("name").alias("_name"))

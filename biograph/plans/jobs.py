@@ -25,7 +25,7 @@ from biograph.plans.graph_load import (
     load_graph_from_tsv as load_tsv_into,
 )
 from biograph.plans.profile_store import ProfileStore
-from biograph.session import store_for
+from biograph.session import cut_lineage, store_for
 from biograph.sources import export
 from biograph.sources import tsv
 from biograph.sources.store import VersionedTable
@@ -247,9 +247,9 @@ def approx_top_genes(spark, data_dir):
 
 def degree_report_export(spark, data_dir, k=5):
     edges, nodes = _edges(spark, data_dir), _nodes(spark, data_dir)
-    report = export.degree_report_lines(deg.top_compounds_by_genes(edges, k),
-                                        deg.top_drug_count_groups(edges, k),
-                                        deg.top_compound_names(edges, nodes, k))
+    top = cut_lineage(deg.top_compounds_by_genes(edges, k))
+    report = export.degree_report_lines(top, deg.top_drug_count_groups(edges, k),
+                                        deg.name_top_compounds(top, nodes))
     table = VersionedTable(spark, _store(spark, data_dir, "degree-report"))
     table.write(report)
     export.write_report(spark, table.read(), _store(spark, data_dir, "degree-report-text"))
