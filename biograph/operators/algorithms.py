@@ -24,10 +24,12 @@ def _undirected(graph_edge_table: DataFrame) -> DataFrame:
                     F.greatest("source", "target").alias("v")).distinct()
 
 
-def _fingerprint(pairs: DataFrame) -> tuple:
-    row = pairs.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
-    return (row["n"], row["h"])
+def _is_stars(pairs: DataFrame) -> bool:
+    """True when every pair (u, v), v < u, points at a vertex that points
+    nowhere.  The steps keep each component connected, so a star's centre is
+    then its component's smallest id and the labels are final."""
+    parents = pairs.select(F.col("v").alias("u"))
+    return pairs.join(parents, "u", "left_semi").limit(1).count() == 0
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -60,13 +62,10 @@ def connected_components(graph_node_table: DataFrame, graph_edge_table: DataFram
     vertices = graph_node_table.select("id").distinct()
     pairs = _undirected(graph_edge_table).select(F.col("v").alias("u"), F.col("u").alias("v"))
     pairs = cut_lineage(pairs)  # (u, v) with v < u
-    last = _fingerprint(pairs)
     for _ in range(max_rounds):
         pairs = cut_lineage(_small_star(_large_star(pairs)))
-        now = _fingerprint(pairs)
-        if now == last:
+        if _is_stars(pairs):
             break
-        last = now
     labels = pairs.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
     out = vertices.join(labels, "id", "left")
     return out.select("id", F.coalesce("component", "id").alias("component"))
