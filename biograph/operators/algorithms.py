@@ -25,11 +25,13 @@ def _undirected(graph_edge_table: DataFrame) -> DataFrame:
 
 
 def _is_stars(pairs: DataFrame) -> bool:
-    """True when every pair (u, v), v < u, points at a vertex that points
-    nowhere.  The steps keep each component connected, so a star's centre is
-    then its component's smallest id and the labels are final."""
-    parents = pairs.select(F.col("v").alias("u"))
-    return pairs.join(parents, "u", "left_semi").limit(1).count() == 0
+    """True when every pair (u, v), v < u, is the only pair of its ``u`` and
+    points at a vertex that points nowhere.  The steps keep each component
+    connected, so a star's centre is then its component's smallest id."""
+    points = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+    targets = pairs.select(F.col("v").alias("u"), F.lit(1).alias("hit")).distinct()
+    loose = points.join(targets, "u", "left").where((F.col("n") > 1) | F.col("hit").isNotNull())
+    return loose.limit(1).count() == 0
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -51,23 +53,34 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return out.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
 
 
-def connected_components(graph_node_table: DataFrame, graph_edge_table: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
-    """(id, component): component is the smallest id (code-point order) of the
-    vertex's undirected component; isolated vertices are their own.
+def component_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(id, component) for every vertex of the links (u, v) that has a link to
+    another vertex: component is the smallest id reachable from it.  Ids may be
+    of any ordered type; directions, repeats, self links and nulls don't matter.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected
     components in MapReduce and beyond", SoCC 2014) converge in a logarithmic
-    number of rounds to stars pointing at each component's smallest id."""
-    vertices = graph_node_table.select("id").distinct()
-    pairs = _undirected(graph_edge_table).select(F.col("v").alias("u"), F.col("u").alias("v"))
-    pairs = cut_lineage(pairs)  # (u, v) with v < u
-    for _ in range(max_rounds):
+    number of rounds to stars pointing at each component's smallest id.  Raises
+    if ``max_rounds`` rounds don't suffice."""
+    pairs = cut_lineage(links.where(F.col("u") != F.col("v")).select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    rounds = 0
+    while not _is_stars(pairs):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components are not complete after {max_rounds} rounds")
         pairs = cut_lineage(_small_star(_large_star(pairs)))
-        if _is_stars(pairs):
-            break
-    labels = pairs.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
-    out = vertices.join(labels, "id", "left")
+        rounds += 1
+    centres = pairs.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    return pairs.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(centres)
+
+
+def connected_components(graph_node_table: DataFrame, graph_edge_table: DataFrame,
+                         max_rounds: int = 100) -> DataFrame:
+    """(id, component): component is the smallest id (code-point order) of the
+    vertex's undirected component; isolated vertices are their own."""
+    vertices = graph_node_table.select("id").distinct()
+    links = graph_edge_table.select(F.col("source").alias("u"), F.col("target").alias("v"))
+    out = vertices.join(component_labels(links, max_rounds), "id", "left")
     return out.select("id", F.coalesce("component", "id").alias("component"))
 
 

@@ -143,3 +143,41 @@ def test_heavy_hitter_genes(graph):
             assert t in got and abs(got[t] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert t not in got
+
+
+def _links(spark, pairs):
+    return spark.createDataFrame(pairs, "u string, v string")
+
+
+def test_vertex_with_two_parents_joins_both_sides(spark):
+    links = _links(spark, [("a", "d"), ("c", "d"), ("c", "e"), ("b", "e")])
+    got = {r.id: r.component for r in alg.component_labels(links).collect()}
+    assert got == dict.fromkeys("abcde", "a")
+
+
+def test_component_labels_match_union_find_on_sparse_graphs(spark):
+    rng = np.random.default_rng(5)
+    pairs, parent = [], {}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for g in range(50):
+        names = [f"g{g:02d}-{k:03d}" for k in rng.permutation(30)]
+        for _ in range(rng.integers(5, 40)):
+            a, b = (names[i] for i in rng.integers(0, 30, 2))
+            pairs.append((a, b))
+            if a != b:
+                parent.setdefault(a, a), parent.setdefault(b, b)
+                low, high = sorted((find(a), find(b)))
+                parent[high] = low
+    got = {r.id: r.component for r in alg.component_labels(_links(spark, pairs)).collect()}
+    assert got == {x: find(x) for x in parent}
+
+
+def test_component_labels_raise_when_rounds_run_out(spark):
+    chain = [(f"v{i:03d}", f"v{i + 1:03d}") for i in range(40)]
+    with pytest.raises(RuntimeError):
+        alg.component_labels(_links(spark, chain), max_rounds=1)
