@@ -6,12 +6,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biograph.llm import byte_bpe, line_dedup, packing, simhash, toxicity
+from biograph.llm import (byte_bpe, cross_polytope, licenses, line_dedup, metric_tree, packing, simhash,
+                          toxicity, url_filter)
 from biograph.sources.tables import read_table
 
 TOXIC_FROM = 0.3
 # Documents whose id has this remainder are kept from training.
 FOLDS, HELD_OUT_FOLD = 4, 2
+# Vectors whose id is a multiple of this are searched for.
+QUERY_STEP = 20
+# Verdicts for hosts, with their subdomains, and the paths below them.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
 
 
 def _held_out(doc_id: str) -> Column:
@@ -71,3 +77,36 @@ def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                      learn_toxicity(spark, data_dir), into="score")
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def top_integer_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product
+    once components are turned into whole 64ths."""
+    whole = F.transform("embedding", lambda x: F.when(
+        F.abs(x) < float("inf"), F.floor(x.cast("double") * 64)))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whole.alias("embedding"))
+    return metric_tree.top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 nearest others that hashing finds."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return cross_polytope.near_vectors(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence text and notice in the documents."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by the rules, or by what the urls that the rules
+    decide teach."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    host, path = url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url"))
+    rule = url_filter.matching_rule(host, path, URL_RULES)
+    allowed = F.when(rule.isin([r for r, v in URL_RULES.items() if v == "allow"]), 1).otherwise(0)
+    labelled = pages.where(rule.isNotNull()).select("url", allowed.alias("allowed"))
+    model = url_filter.fit_url_filter(labelled)
+    return url_filter.judge_urls(pages, URL_RULES, model) \
+        .select("page_id", "host", "path", "rule", "verdict")
