@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One TSV field, matched together with the tab before it (or the line start).
+# One TSV field, matched together with the tab before it; a line gets one before
+# its first field.
 # A field that opens with a double quote runs to its closing quote and may hold
 # tabs and doubled quotes; text after the closing quote, up to the next tab, is
 # kept literally.  Any other field runs to the next tab.
-_TSV_FIELD = r'(?:^|\t)("(?:[^"]|"")*(?:"|$)[^\t]*|[^\t]*)'
+_TSV_FIELD = r'\t("[^"]*+(?:""[^"]*+)*+(?:"|\z)[^\t]*|[^\t]*)'
 # Parts of a quoted field: the quoted body and what follows the closing quote.
-_QUOTED_PARTS = r'^"((?:[^"]|"")*)"?(.*)$'
+_QUOTED_PARTS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)\z'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -36,7 +37,7 @@ def _unquote(field: Column) -> Column:
 
 def split_tsv_fields(line: Column) -> Column:
     """Split a TSV line into fields, honouring double-quoted fields."""
-    raw = F.regexp_extract_all(line, F.lit(_TSV_FIELD), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_TSV_FIELD), F.lit(1))
     return F.transform(raw, _unquote)
 
 

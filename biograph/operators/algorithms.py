@@ -87,18 +87,17 @@ def connected_components(graph_node_table: DataFrame, graph_edge_table: DataFram
 def k_hop_neighborhood(graph_node_table: DataFrame, graph_edge_table: DataFrame,
                        source: str = "Disease::DZ:0000001", k: int = 2) -> DataFrame:
     """(id, hops) for every vertex within ``k`` undirected hops of ``source``."""
-    vertices = graph_node_table.select("id").distinct()
-    und = _undirected(graph_edge_table)
-    both = und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    visited = vertices.where(F.col("id") == F.lit(source)).select(
-        "id", F.lit(0).cast("bigint").alias("hops"))
-    visited = cut_lineage(visited)
+    links = graph_edge_table.select("source", "target")
+    visited = cut_lineage(graph_node_table.where(F.col("id") == F.lit(source)).select(
+        "id", F.lit(0).cast("bigint").alias("hops")).distinct())
     frontier = visited.select("id")
     for hop in range(1, k + 1):
-        reached = frontier.join(both, frontier.id == both.u).select(F.col("v").alias("id"))
-        fresh = reached.distinct().join(visited, "id", "left_anti")
-        fresh = cut_lineage(fresh.select("id", F.lit(hop).cast("bigint").alias("hops")))
-        visited = cut_lineage(visited.unionByName(fresh))
+        out = links.join(frontier, links["source"] == frontier["id"], "left_semi").select("target")
+        back = links.join(frontier, links["target"] == frontier["id"], "left_semi").select("source")
+        reached = out.union(back).toDF("id").distinct()
+        fresh = cut_lineage(reached.join(visited, "id", "left_anti").select(
+            "id", F.lit(hop).cast("bigint").alias("hops")))
+        visited = visited.unionByName(fresh)
         frontier = fresh.select("id")
     return visited
 
@@ -108,15 +107,21 @@ def pagerank(graph_node_table: DataFrame, graph_edge_table: DataFrame, damping:
     """(id, rank): PageRank with uniform teleport and dangling mass spread
     evenly; each distinct graph edge is one link.  Iterates until no rank
     changes by more than ``tol`` relative, so ranks are within about
-    tol * damping / (1 - damping) of the fixed point."""
+    tol * damping / (1 - damping) of the fixed point.  Raises if ``max_iter``
+    rounds don't suffice.
+
+    The edges are partitioned by source once, and the ranks alike, so a round
+    only shuffles the summed contributions."""
     vertices = graph_node_table.select("id").distinct()
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(0.0).alias("rank"))
     links = graph_edge_table.select(F.col("source").alias("src"), F.col("target").alias("dst"))
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    parts = int(graph_node_table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = cut_lineage(links.join(outdeg, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+        "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))).repartition(parts, "src") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     state = cut_lineage(vertices.join(outdeg.withColumnRenamed("src", "id"), "id", "left")
                         .select("id", F.coalesce("deg", F.lit(0)).alias("deg"),
                                 F.lit(1.0 / n).alias("rank")))
@@ -146,6 +151,9 @@ def pagerank(graph_node_table: DataFrame, graph_edge_table: DataFrame, damping:
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
+    weighted.unpersist()
     if cached is not None:
         state = cut_lineage(state)
         cached.unpersist()

@@ -127,21 +127,23 @@ def name_top_compounds(top: DataFrame, nodes: DataFrame) -> DataFrame:
 
 # -- approximate counterparts -------------------------------------------------
 
-def approx_compound_degrees(edges: DataFrame, rsd: float = 0.01,
+def approx_compound_degrees(edges: DataFrame, precision: int = 14,
                             prefix: str = COMPOUND_PREFIX) -> DataFrame:
-    """Distinct gene and disease counts per compound from HyperLogLog++ sketches.
+    """Distinct gene and disease counts per compound from HyperLogLog sketches.
 
     One aggregation with map-side partial sketches: no exact distinct and no
-    shuffle of (compound, target) pairs.  ``rsd`` 0.01 keeps the standard error
-    at 1%, so estimates stay well inside 5%; an empty class gives exactly 0,
-    and repeated rows never raise an estimate."""
+    shuffle of (compound, target) pairs.  With 2^14 registers the standard error
+    is below 1%, and small sets are counted nearly exactly, so estimates stay
+    well inside 5%; an empty class gives exactly 0, and repeated rows never
+    raise an estimate."""
     rows = edges.where(F.col("source").startswith(prefix) & F.col("target").isNotNull())
     gene = F.when(F.col("metaedge").isin(*GENE_HIT_CODES), F.col("target"))
     disease = F.when(F.col("metaedge").isin(*DRUG_CODES), F.col("target"))
     qualifying = rows.where(F.col("metaedge").isin(*(GENE_HIT_CODES + DRUG_CODES)))
     return qualifying.groupBy(F.col("source").alias("compound_id")).agg(
-        F.approx_count_distinct(gene, rsd).cast("double").alias("gene_count"),
-        F.approx_count_distinct(disease, rsd).cast("double").alias("disease_count"),
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hit, precision)), F.lit(0))
+          .cast("double").alias(name) for hit, name in ((gene, "gene_count"),
+                                                        (disease, "disease_count"))]
     )
 
 

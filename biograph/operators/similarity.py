@@ -12,10 +12,9 @@ token alone, which reaches t only for sets with |A| + |B| <= 1 + 1/t; such
 are that small, so the hub's group never yields all of its pairs.  Every
 candidate is then verified by counting its shared tokens exactly.
 
-Approximate join (``minhash_pairs``) estimates Jaccard from MinHash
-signatures: per key and hash function the minimum hash over its tokens, a
-grouped min with map-side partial aggregation, and banded locality-sensitive
-hashing to pick candidate pairs.
+Approximate join (``minhash_pairs``) finds candidate pairs by MinHash
+signatures (per key and hash function the minimum hash over its tokens) cut
+into bands, and scores them exactly; it may miss pairs near the threshold.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograph.operators.ordering import row_number_within
+from biograph.session import cut_lineage
 
 _EPS = 1e-9
 
@@ -94,49 +94,57 @@ def jaccard_pairs(sets: DataFrame, key: str, token: str, min_jaccard: float,
 _MERSENNE = (1 << 31) - 1
 
 
-def minhash_signatures(sets: DataFrame, key: str, token: str, num_hashes: int = 256,
+def minhash_signatures(sets: DataFrame, key: str, token: str, num_hashes: int = 120,
                        seed: int = 7) -> DataFrame:
     """(k, sig) with sig[i] = min over the key's tokens of h_i(token), where
     h_i(x) = (a_i * x + b_i) mod (2^31 - 1) over a 31-bit hash of the token.
+    All minima are taken in one grouped aggregate, partly before its shuffle.
     A fixed seed gives the same signatures on every run."""
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, _MERSENNE), rng.randrange(0, _MERSENNE))
               for _ in range(num_hashes)]
-    base = F.xxhash64(F.col(token)).bitwiseAND(F.lit(_MERSENNE).cast("bigint")).alias("_x")
-    entries = sets.select(F.col(key).alias("k"), base).where(F.col("k").isNotNull()).distinct()
-    hashes = F.array(*[
-        ((F.lit(a).cast("bigint") * F.col("_x") + F.lit(b)) % F.lit(_MERSENNE)) for a, b in coeffs])
-    exploded = entries.select("k", F.posexplode(hashes).alias("i", "h"))
-    mins = exploded.groupBy("k", "i").agg(F.min("h").alias("h"))
-    return mins.groupBy("k").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda s: s["h"])
-        .alias("sig"))
+    x = F.xxhash64(F.col(token)).bitwiseAND(F.lit(_MERSENNE).cast("bigint"))
+    entries = sets.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), x.alias("_x"))
+    return entries.groupBy("k").agg(F.array(*[
+        F.min((F.lit(a).cast("bigint") * F.col("_x") + F.lit(b)) % F.lit(_MERSENNE))
+        for a, b in coeffs]).alias("sig"))
 
 
 def minhash_pairs(sets: DataFrame, key: str, token: str, min_jaccard: float = 0.5,
-                  num_hashes: int = 256, band_rows: int = 4, seed: int = 7,
+                  num_hashes: int = 120, band_rows: int = 3, seed: int = 7,
                   left: str = "key_a", right: str = "key_b") -> DataFrame:
-    """Pairs whose estimated Jaccard is at least ``min_jaccard``.
+    """Pairs found by hashing whose Jaccard is at least ``min_jaccard``.
 
     Signatures are cut into bands of ``band_rows`` values; keys agreeing on a
-    whole band share a bucket and become candidates.  With 256 hashes in 64
-    bands of 4, a pair at Jaccard 0.7 is a candidate with probability above
-    1 - 1e-7, and the estimate (fraction of equal signature values) has a
-    standard error of at most 0.032."""
-    sigs = minhash_signatures(sets, key, token, num_hashes, seed)
-    bands = num_hashes // band_rows
-    banded = sigs.select("k", "sig", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(j), F.slice("sig", j * band_rows + 1, band_rows))
-        for j in range(bands)])).alias("band", "bucket"))
-    a = banded.select(F.col("k").alias("ka"), "band", "bucket")
-    b = banded.select(F.col("k").alias("kb"), "band", "bucket")
-    cands = a.join(b, ["band", "bucket"]).where(F.col("ka") < F.col("kb")) \
-        .select("ka", "kb").distinct()
-    sa = sigs.select(F.col("k").alias("ka"), F.col("sig").alias("sig_a"))
-    sb = sigs.select(F.col("k").alias("kb"), F.col("sig").alias("sig_b"))
-    scored = cands.join(sa, "ka").join(sb, "kb").select(
-        F.col("ka").alias(left), F.col("kb").alias(right),
-        (F.aggregate(F.arrays_zip("sig_a", "sig_b"), F.lit(0),
-                     lambda acc, p: acc + F.when(p["sig_a"] == p["sig_b"], 1).otherwise(0))
-         / F.lit(float(num_hashes))).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= F.lit(min_jaccard))
+    whole band share a bucket and become candidates.  With 120 hashes in 40
+    bands of 3, a pair at Jaccard 0.7 is a candidate with probability above
+    1 - 1e-7.  Keys with equal signatures share one bucket instead of one per
+    band.  Candidates are then scored exactly by the tokens they share."""
+    entries = sets.select(F.col(key).alias("k"), F.col(token).alias("tok")) \
+        .where(F.col("k").isNotNull() & F.col("tok").isNotNull()).distinct()
+    sigs = cut_lineage(minhash_signatures(entries, "k", "tok", num_hashes, seed)
+                       .select("k", F.xxhash64("sig").alias("whole"), F.array(*[
+                           F.xxhash64(F.lit(j), *[F.col("sig")[j * band_rows + i]
+                                                  for i in range(band_rows)])
+                           for j in range(num_hashes // band_rows)]).alias("bands")))
+    alike = sigs.groupBy("whole").agg(F.first("bands").alias("bands"))
+    banded = alike.select("whole", F.posexplode("bands").alias("band", "bucket"))
+    near = banded.alias("a").join(banded.alias("b"), ["band", "bucket"]) \
+        .where(F.col("a.whole") < F.col("b.whole")) \
+        .select(F.col("a.whole").alias("wa"), F.col("b.whole").alias("wb")).distinct() \
+        .unionByName(alike.select(F.col("whole").alias("wa"), F.col("whole").alias("wb")))
+    ka = sigs.select(F.col("whole").alias("wa"), F.col("k").alias("ka"))
+    kb = sigs.select(F.col("whole").alias("wb"), F.col("k").alias("kb"))
+    pairs = near.join(ka, "wa").join(kb, "wb") \
+        .where((F.col("wa") != F.col("wb")) | (F.col("ka") < F.col("kb"))) \
+        .select(F.least("ka", "kb").alias("lo"), F.greatest("ka", "kb").alias("hi"))
+    sizes = entries.groupBy("k").agg(F.count(F.lit(1)).alias("size"))
+    shared = pairs.join(entries.withColumnRenamed("k", "lo"), "lo") \
+        .join(entries.withColumnRenamed("k", "hi"), ["hi", "tok"], "left_semi") \
+        .groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("shared"))
+    scored = shared.join(sizes.select(F.col("k").alias("lo"), F.col("size").alias("sa")), "lo") \
+        .join(sizes.select(F.col("k").alias("hi"), F.col("size").alias("sb")), "hi")
+    return scored.select(
+        F.col("lo").alias(left), F.col("hi").alias(right),
+        (F.col("shared") / (F.col("sa") + F.col("sb") - F.col("shared"))).alias("jaccard")) \
+        .where(F.col("jaccard") >= F.lit(min_jaccard) - F.lit(_EPS))

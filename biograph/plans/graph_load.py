@@ -21,7 +21,8 @@ from biograph.functions import graph_label, null_as_empty
 from biograph.operators.edges import TRIPLE, graph_edges, usable_edges
 from biograph.operators.nodes import graph_nodes, node_ids
 from biograph.sources.store import list_names, new_version_id, path_exists, read_text, write_text
-from biograph.sources.tsv import scan_edges_tsv, scan_nodes_tsv
+from biograph.sources.tsv import (EDGE_FIELDS, NODE_FIELDS, header_rejections, scan_edges_tsv,
+                                  scan_nodes_tsv)
 
 NODE_TABLE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
@@ -71,14 +72,21 @@ class GraphStore:
     def _path(self, version: str, table: str) -> str:
         return f"{self.root}/data/{version}/{table}"
 
-    def load(self, graph_node_table: DataFrame, edges: DataFrame) -> str:
+    def inputs(self) -> list[str] | None:
+        """What the latest version was loaded from, if that was recorded."""
+        version = self.latest()
+        return json.loads(read_text(self.spark, f"{self.root}/_commits/{version}"))["inputs"] \
+            if version else None
+
+    def load(self, graph_node_table: DataFrame, edges: DataFrame,
+             inputs: list[str] | None = None) -> str:
         """Write nodes, then the edges among them; commit both as one version."""
         version = new_version_id()
         write_node_table(graph_node_table, self._path(version, "nodes"))
         written = self.spark.read.schema(NODE_TABLE_SCHEMA).parquet(self._path(version, "nodes"))
         write_edge_table(graph_edges(edges, node_ids(written)), self._path(version, "edges"))
         write_text(self.spark, f"{self.root}/_commits/{version}",
-                   json.dumps({"nodes": self._path(version, "nodes"),
+                   json.dumps({"inputs": inputs, "nodes": self._path(version, "nodes"),
                                "edges": self._path(version, "edges")}))
         return version
 
@@ -93,10 +101,12 @@ class GraphStore:
             .select(*TRIPLE)
 
 
-def load_graph(spark: SparkSession, nodes: DataFrame, edges: DataFrame, root: str) -> GraphStore:
-    """Load delivered node and edge rows into the graph store at ``root``."""
+def load_graph(spark: SparkSession, nodes: DataFrame, edges: DataFrame, root: str,
+               inputs: list[str] | None = None) -> GraphStore:
+    """Load delivered node and edge rows into the graph store at ``root``;
+    ``inputs`` records what they were read from."""
     store = GraphStore(spark, root)
-    store.load(graph_nodes(nodes), edges)
+    store.load(graph_nodes(nodes), edges, inputs)
     return store
 
 
@@ -112,12 +122,18 @@ def graph_as_of_release(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
 def stage_tsv(spark: SparkSession, node_lines: DataFrame, edge_lines: DataFrame,
               root: str) -> tuple[DataFrame, DataFrame]:
     """Parse raw TSV lines by header name and stage them as Parquet tables
-    keeping file_id and line_no; returns the staged (nodes, edges)."""
+    keeping file_id and line_no; returns the staged (nodes, edges).  Files whose
+    header lacks a required column are listed in a table ``rejected`` beside
+    them: (table, file_id, missing)."""
     version = new_version_id()
     node_path = f"{root.rstrip('/')}/staged/{version}/nodes"
     edge_path = f"{root.rstrip('/')}/staged/{version}/edges"
     scan_nodes_tsv(node_lines).write.mode("errorifexists").parquet(node_path)
     scan_edges_tsv(edge_lines).write.mode("errorifexists").parquet(edge_path)
+    rejected = header_rejections(node_lines, NODE_FIELDS, ("id",)).withColumn("table", F.lit("nodes"))
+    rejected.unionByName(header_rejections(edge_lines, EDGE_FIELDS, EDGE_FIELDS)
+                         .withColumn("table", F.lit("edges"))) \
+        .select("table", "file_id", "missing").write.parquet(f"{root.rstrip('/')}/staged/{version}/rejected")
     return spark.read.parquet(node_path), spark.read.parquet(edge_path)
 
 
@@ -229,22 +245,28 @@ class IncrementalGraphStore:
                 applied.append(r)
         return applied
 
-    def apply_pending(self, nodes: DataFrame, edges: DataFrame) -> list[int]:
-        """Apply all pending rounds with one pass over the deliveries.
+    def apply_pending(self, nodes: DataFrame, edges: DataFrame,
+                      rounds_at_once: int = 6) -> list[int]:
+        """Apply all pending rounds, several with one pass over the deliveries.
+        Each group is committed before the next one starts, so a stop costs at
+        most one group's work."""
+        pending = self._pending_rounds(nodes, edges)
+        for at in range(0, len(pending), rounds_at_once):
+            self._apply_together(pending[at:at + rounds_at_once], nodes, edges)
+        return pending
+
+    def _apply_together(self, pending: list[int], nodes: DataFrame, edges: DataFrame) -> None:
+        """Apply the next rounds in one pass.
 
         The stored result is the same as applying the rounds one by one: a
         node id counts from the first round holding one of its rows, an edge
         row of round r is valid when both endpoints count from round r or
         earlier, and an edge is first stored in its smallest valid round
         unless an earlier applied round already stored it.  The deltas of all
-        pending rounds are written in one job, partitioned by round, and the
+        rounds are written in one job, partitioned by round, and the
         rounds are then committed one marker at a time in ascending order, so
         a stop between markers resumes with the first uncommitted round."""
-        pending = self._pending_rounds(nodes, edges)
-        if not pending:
-            return []
-        last = self.last_applied()
-        newer = _round() > F.lit(-1 if last is None else last)
+        newer = _round().between(pending[0], pending[-1])
         attempt = new_version_id()
         node_root = f"{self.root}/nodes/batch/{attempt}"
         edge_root = f"{self.root}/edges/batch/{attempt}"
@@ -283,7 +305,6 @@ class IncrementalGraphStore:
             parts = {"nodes": f"{node_root}/round={r}", "edges": f"{edge_root}/round={r}"}
             manifest = {k: (v if path_exists(self.spark, v) else None) for k, v in parts.items()}
             write_text(self.spark, f"{self.root}/_rounds/{r:012d}", json.dumps(manifest))
-        return pending
 
 
 def _round():

@@ -28,10 +28,10 @@ from biograph.plans.profile_store import ProfileStore
 from biograph.session import cut_lineage, store_for
 from biograph.sources import export
 from biograph.sources import tsv
-from biograph.sources.store import VersionedTable
+from biograph.sources.store import VersionedTable, file_states
 from biograph.sources.tables import read_table
 
-STORE_TAG = "v1"
+STORE_TAG = "v2"
 
 
 def _nodes(spark, data_dir):
@@ -46,20 +46,26 @@ def _store(spark, data_dir, name):
     return store_for(spark, data_dir, f"{name}-{STORE_TAG}")
 
 
+def _inputs(spark, data_dir):
+    return file_states(spark, *[f"{data_dir.rstrip('/')}/{t}.parquet" for t in ("kg_nodes", "kg_edges")])
+
+
 def graph_store(spark: SparkSession, data_dir: str) -> GraphStore:
-    """The loaded graph of a data folder, loading it on first use."""
-    store = GraphStore(spark, _store(spark, data_dir, "graph"))
-    if store.latest() is None:
+    """The loaded graph of a data folder, loading it on first use and whenever
+    the delivered files have changed."""
+    store, inputs = GraphStore(spark, _store(spark, data_dir, "graph")), _inputs(spark, data_dir)
+    if store.inputs() != inputs:
         store = load_graph_into(spark, _nodes(spark, data_dir), _edges(spark, data_dir),
-                                store.root)
+                                store.root, inputs)
     return store
 
 
 def profile_store(spark: SparkSession, data_dir: str) -> ProfileStore:
-    """The stored disease profiles of a data folder, building them on first use."""
-    store = ProfileStore(spark, _store(spark, data_dir, "profiles"))
-    if store.profiles() is None:
-        store.build(_nodes(spark, data_dir), _edges(spark, data_dir))
+    """The stored disease profiles of a data folder, building them on first use
+    and whenever the delivered files have changed."""
+    store, inputs = ProfileStore(spark, _store(spark, data_dir, "profiles")), _inputs(spark, data_dir)
+    if store.table.inputs() != inputs:
+        store.build(_nodes(spark, data_dir), _edges(spark, data_dir), inputs)
     return store
 
 
@@ -117,7 +123,7 @@ def upsert_nodes(spark, data_dir, split=6):
 
 
 def name_search(spark, data_dir, term="fib"):
-    return nod.name_search(graph_store(spark, data_dir).nodes(), term)
+    return nod.name_search(nod.graph_nodes(_nodes(spark, data_dir)), term)
 
 
 # -- edges and graph loads ----------------------------------------------------
@@ -135,7 +141,7 @@ def quarantine_bad_edges(spark, data_dir):
 
 def load_graph(spark, data_dir):
     store = load_graph_into(spark, _nodes(spark, data_dir), _edges(spark, data_dir),
-                            _store(spark, data_dir, "graph"))
+                            _store(spark, data_dir, "graph"), _inputs(spark, data_dir))
     return store.edges()
 
 
@@ -316,7 +322,7 @@ def attach_neighbors(spark, data_dir):
 
 def build_disease_profiles(spark, data_dir):
     store = ProfileStore(spark, _store(spark, data_dir, "profiles"))
-    store.build(_nodes(spark, data_dir), _edges(spark, data_dir))
+    store.build(_nodes(spark, data_dir), _edges(spark, data_dir), _inputs(spark, data_dir))
     return store.profiles()
 
 

@@ -23,8 +23,8 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root)
 
-    def build(self, nodes: DataFrame, edges: DataFrame) -> str:
-        return self.table.write(disease_profiles(nodes, edges), writer=_write_sorted)
+    def build(self, nodes: DataFrame, edges: DataFrame, inputs: list[str] | None = None) -> str:
+        return self.table.write(disease_profiles(nodes, edges), _write_sorted, inputs)
 
     def write(self, profiles: DataFrame) -> str:
         return self.table.write(profiles, writer=_write_sorted)

@@ -22,6 +22,7 @@ from biograph.sources.store import VersionedTable
 TOP_COMPOUNDS_FORMAT = "%-30s %8d %10d"
 DRUG_COUNT_GROUPS_FORMAT = "%8d   %10d"
 TOP_COMPOUND_NAMES_FORMAT = "%-35s %8d"
+SECTIONS = ("drug_count_groups", "top_compound_names", "top_compounds")
 
 
 def degree_report_lines(top_compounds: DataFrame, drug_count_groups: DataFrame,
@@ -46,8 +47,7 @@ def write_report(spark: SparkSession, report: DataFrame, root: str) -> dict[str,
     """Write every section as a text dataset (lines in rank order) under
     ``<root>/<section>``; returns the committed version per section."""
     versions = {}
-    sections = [r[0] for r in report.select("section").distinct().collect()]
-    for section in sorted(sections):
+    for section in SECTIONS:  # also those without rows, whose old lines must go
         rows = report.where(F.col("section") == section).orderBy("rank").coalesce(1)
         table = VersionedTable(spark, f"{root}/{section}")
         versions[section] = table.write(

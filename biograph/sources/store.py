@@ -65,8 +65,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def new_version_id() -> str:
     """Sortable, unique version id: UTC time then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}-" + \
-        uuid.uuid4().hex[:8]
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}-{rest:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def file_states(spark: SparkSession, *paths: str) -> list[str]:
+    """Path, length and time of change of every file at or below the paths."""
+    states = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            states.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(states)
 
 
 class VersionedTable:
@@ -88,21 +100,30 @@ class VersionedTable:
     def data_path(self, version: str) -> str:
         return f"{self.root}/data/{version}"
 
-    def write(self, df: DataFrame, writer: Callable[[DataFrame, str], None] | None = None) -> str:
-        """Write ``df`` as a new version and commit it; returns the version."""
+    def write(self, df: DataFrame, writer: Callable[[DataFrame, str], None] | None = None,
+              inputs: list[str] | None = None) -> str:
+        """Write ``df`` as a new version and commit it; returns the version.
+        ``inputs`` says what it was made from."""
         version = new_version_id()
         target = self.data_path(version)
         if writer is None:
             df.write.mode("errorifexists").parquet(target)
         else:
             writer(df, target)
-        write_text(self.spark, f"{self.root}/_commits/{version}", df.schema.json())
+        write_text(self.spark, f"{self.root}/_commits/{version}", json.dumps({"schema": df.schema.jsonValue(), "inputs": inputs}))
         return version
 
+    def _marker(self, version: str) -> dict:
+        return json.loads(read_text(self.spark, f"{self.root}/_commits/{version}"))
+
+    def inputs(self) -> list[str] | None:
+        """What the latest version was made from, if that was recorded."""
+        version = self.latest()
+        return self._marker(version)["inputs"] if version else None
+
     def read(self, version: str | None = None) -> DataFrame | None:
         version = version or self.latest()
         if version is None:
             return None
-        schema = T.StructType.fromJson(
-            json.loads(read_text(self.spark, f"{self.root}/_commits/{version}")))
+        schema = T.StructType.fromJson(self._marker(version)["schema"])
         return self.spark.read.schema(schema).parquet(self.data_path(version))
