@@ -24,7 +24,7 @@ from biograph.llm.vector_search import (best, finite_vectors, in_chunks, matrix,
                                         without_surplus_copies)
 from biograph.session import cut_lineage
 
-PAGE_ENTRIES = 512
+PAGE_ENTRIES = 2048
 ROWS_PER_TREE = 8192
 # Distances are rounded; a bound within this share of another counts as equal.
 SLACK = 1e-9
@@ -87,7 +87,7 @@ def best_first(query: np.ndarray, query_id: int, pages: list[tuple],
     length = query @ query
     whole = pages[0][2][0] @ pages[0][2][0]  # the squared length that all rows have
     asked = np.append(query, 0.0)
-    furthest = np.inf
+    furthest, worst = np.inf, -np.inf
     waiting: list[tuple[float, int, float]] = [(0.0, 0, np.nan)]
     while waiting:
         least, page, to_centre = heapq.heappop(waiting)
@@ -96,15 +96,19 @@ def best_first(query: np.ndarray, query_id: int, pages: list[tuple],
         leaf, below, vectors, radii, to_parent = pages[page]
         if to_centre == to_centre and furthest < np.inf:
             near = np.flatnonzero(np.abs(to_centre - to_parent) - radii <= furthest)
-            below, vectors, radii = below[near], vectors[near], radii[near]
+            if 2 * len(near) < len(below):  # else copying them costs more than it saves
+                below, vectors, radii = below[near], vectors[near], radii[near]
         products = vectors @ asked
         if leaf:
-            other = below != query_id
-            ids = np.concatenate([ids, below[other]])
-            scores = np.concatenate([scores, products[other]])
+            good = np.flatnonzero((products > worst) & (below != query_id))
+            if not len(good):
+                continue
+            ids = np.concatenate([ids, below[good]])
+            scores = np.concatenate([scores, products[good]])
             top = best(scores, ids, k)
             ids, scores = ids[top], scores[top]
             if len(ids) == k:
+                worst = scores[-1] - 0.5  # ties may have smaller ids
                 furthest = np.sqrt(max(0.0, length + whole - 2 * scores[-1])) \
                     + SLACK * (1 + np.sqrt(length + whole))
         else:
