@@ -74,7 +74,10 @@ def _search(k: int, tables: int, probes: int):
                 np.put_along_axis(probed, nearest_axes(rotated, probes), True, axis=1)
                 met |= probed[:, bucket]
             for i, candidates in enumerate(met, start):
-                near = np.flatnonzero(candidates & (ids != query_ids[i]))
+                others = ids != query_ids[i]
+                near = np.flatnonzero(candidates & others)
+                if len(near) < k:  # too few met: compare with all
+                    near = np.flatnonzero(others)
                 scores = np.einsum("ij,j->i", vectors[near], queries[i])
                 top = best(scores, ids[near], k)
                 yield int(query_ids[i]), ids[near[top]], scores[top]
@@ -84,8 +87,8 @@ def _search(k: int, tables: int, probes: int):
 def near_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, tables: int = 12,
                  probes: int = 12, row_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k rows found with the
-    largest inner product, in double precision, ties to smaller ids; fewer, if
-    the buckets hold fewer.
+    largest inner product, in double precision, ties to smaller ids; all rows, if
+    there are fewer.
 
     More ``tables`` and ``probes`` find more of the true neighbours and take
     longer.  Vectors are equally long.  A query's own row, found by its id, is
