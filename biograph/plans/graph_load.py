@@ -21,8 +21,8 @@ from biograph.functions import graph_label, null_as_empty
 from biograph.operators.edges import TRIPLE, graph_edges, usable_edges
 from biograph.operators.nodes import graph_nodes, node_ids
 from biograph.sources.store import list_names, new_version_id, path_exists, read_text, write_text
-from biograph.sources.tsv import (EDGE_FIELDS, NODE_FIELDS, header_rejections, scan_edges_tsv,
-                                  scan_nodes_tsv)
+from biograph.sources.tsv import (EDGE_FIELDS, NODE_FIELDS, header_rejections, read_lines,
+                                  scan_edges_tsv, scan_nodes_tsv)
 
 NODE_TABLE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
@@ -145,6 +145,13 @@ def load_graph_from_tsv(spark: SparkSession, node_lines: DataFrame, edge_lines:
     return load_graph(spark, staged_nodes, staged_edges, f"{root.rstrip('/')}/graph")
 
 
+def load_graph_from_files(spark: SparkSession, nodes_path: str, edges_path: str,
+                          root: str) -> GraphStore:
+    """Load TSV files as a graph; each path names a file or a folder of files.
+    Of nodes that repeat, the last by file path and line gives the name."""
+    return load_graph_from_tsv(spark, read_lines(spark, nodes_path), read_lines(spark, edges_path), root)
+
+
 class IncrementalGraphStore:
     """A graph built by applying delivery rounds in ascending order.
 

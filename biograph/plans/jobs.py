@@ -304,6 +304,11 @@ def candidate_evidence(spark, data_dir):
     return pth.candidate_evidence(gn, ge)
 
 
+def candidate_ranking(spark, data_dir):
+    gn, ge = _graph(spark, data_dir)
+    return pth.candidate_ranking(gn, ge)
+
+
 def answer_candidate_requests(spark, data_dir):
     gn, ge = _graph(spark, data_dir)
     requests = read_table(spark, data_dir, "lookup_requests")

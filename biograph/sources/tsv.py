@@ -18,7 +18,7 @@ file, so adaptive execution broadcasts it while it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biograph.functions import split_tab_fields, split_tsv_fields, strip_one_cr
@@ -27,6 +27,26 @@ NODE_FIELDS = ("id", "name", "kind")
 EDGE_FIELDS = ("source", "metaedge", "target")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, line_no, line) of a text file, or of all files in a folder and
+    the folders below it; ``file_id`` is the file's path.
+
+    Large files are read in splits.  A row's number within its split comes from
+    ids that rise by one from row to row; the lines of earlier splits are added
+    from a table of one row per split."""
+    rows = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_id").orderBy("_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_id", "_start").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")) \
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return rows.join(splits, ["file_id", "_start"]).select(
+        "file_id", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line")
+
+
 def _clean(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", strip_one_cr(F.col("line")).alias("line"))
 

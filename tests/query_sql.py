@@ -47,6 +47,7 @@ QUERIES = {
     "compound_candidate_reach": (jobs.compound_candidate_reach,
                                  pth.COMPOUND_CANDIDATE_REACH_SQL),
     "candidate_evidence": (jobs.candidate_evidence, pth.CANDIDATE_EVIDENCE_SQL),
+    "candidate_ranking": (jobs.candidate_ranking, pth.CANDIDATE_RANKING_SQL),
     "answer_candidate_requests": (jobs.answer_candidate_requests,
                                   pth.ANSWER_CANDIDATE_REQUESTS_SQL),
     "compound_degrees": (jobs.compound_degrees, deg.COMPOUND_DEGREES_SQL),
