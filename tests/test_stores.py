@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from biograph.operators import degrees as deg
 from biograph.operators.profiles import disease_profiles
+from biograph.plans import jobs
 from biograph.plans.graph_load import GraphStore, IncrementalGraphStore, load_graph
 from biograph.plans.profile_store import ProfileStore
 from biograph.sources import export
@@ -114,3 +115,26 @@ def test_report_sections_round_trip(spark, tables):
         want = [r.line for r in report.where(F.col("section") == section).orderBy("rank")
                 .collect()]
         assert lines == want
+
+
+def test_report_section_without_rows_replaces_old_lines(spark):
+    root = scratch()
+    lines = [("top_compounds", 1, "a"), ("drug_count_groups", 1, "b")]
+    report = spark.createDataFrame(lines, "section string, rank int, line string")
+    export.write_report(spark, report, root)
+    export.write_report(spark, report.where("line = 'a'"), root)
+    assert export.read_report_section(spark, root, "top_compounds").count() == 1
+    assert export.read_report_section(spark, root, "drug_count_groups").count() == 0
+
+
+def test_changed_deliveries_are_loaded_again_and_unchanged_ones_are_not(spark, tables):
+    folder = scratch()
+    nodes, edges = tables
+    nodes.write.parquet(f"{folder}/kg_nodes.parquet")
+    edges.where(F.col("metaedge") != "CuG").write.parquet(f"{folder}/kg_edges.parquet")
+    assert jobs.graph_store(spark, folder).edges().where("metaedge = 'CuG'").count() == 0
+    edges.where(F.col("metaedge") == "CuG").write.mode("append").parquet(f"{folder}/kg_edges.parquet")
+    store = jobs.graph_store(spark, folder)
+    assert store.edges().where("metaedge = 'CuG'").count() > 0
+    version = store.latest()
+    assert jobs.graph_store(spark, folder).latest() == version

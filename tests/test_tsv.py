@@ -12,7 +12,8 @@ from biograph.sources import tsv
 FILES = {
     1: ["id\tname\tkind", "a\tb\tc", "a\t\tc", "a\tb\t", "a\tb", "a\tb\tc\td", "",
         "id\tname\tkind", 'a\t"x ""y"" z"\tc', 'a\t"x\ty"\tc', "a\t b \tc", 'a\t"q"r\tc',
-        'x"y\tz\tw', '""\t"\t'],
+        'x"y\tz\tw', '""\t"\t', "\tb\tc", "\t\t", '"ab"c\u0085d\tn\tk',
+        'a\t"' + 'long ""name""\t' * 4000 + '"\tc'],
     2: ["kind\tid", "Gene\tG1", "Gene", "Compound\tC1\textra"],
     3: [line + "\r" for line in ["id\tname\tkind", "n1\tN1\tGene", "n2\tN2"]],
     4: ["name\tkind", "no\tid"],
@@ -52,6 +53,25 @@ def test_header_without_id_is_rejected(lines):
     assert [(r.file_id, r.missing) for r in rejected] == [(4, ["id"])]
 
 
+def test_files_are_read_in_splits_with_true_line_numbers(spark, tmp_path):
+    expected = []
+    (tmp_path / "below").mkdir()
+    for name, n in (("a.tsv", 3000), ("below/b.tsv", 1), ("c.tsv", 400)):
+        text = [f"{name} {i}" + " x\u0085" * (i % 50) + "\r" * (i % 2) for i in range(n)]
+        (tmp_path / name).write_text("\n".join(text) + "\n", encoding="utf-8", newline="")
+        expected += [(name, i, line) for i, line in enumerate(text, 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        read = tsv.read_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "a.tsv")).rdd.getNumPartitions() > 4
+        got = [(r.file_id.split(f"{tmp_path.name}/")[1], r.line_no, r.line) for r in read.collect()]
+        one = tsv.read_lines(spark, str(tmp_path / "c.tsv")).count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(got) == sorted(expected)
+    assert one == 400
+
+
 def test_positional_dialects(lines):
     strict, loose = [], []
     for f, ls in FILES.items():
