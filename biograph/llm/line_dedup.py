@@ -40,11 +40,14 @@ def _windows(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 def _later_windows(windows: DataFrame) -> DataFrame:
     """(doc, digest, starts): the ascending positions of windows that occur
     earlier in the corpus."""
-    place = F.struct("doc", "digest", "at")
+    place, window = F.struct("doc", "digest", "at"), F.struct("w1", "w2").alias("window")
     repeated = windows.groupBy("w1", "w2").agg(F.min(place).alias("first"),
                                                F.max(place).alias("last")) \
-        .where(~F.col("first").eqNullSafe(F.col("last"))).drop("last")
-    later = windows.join(repeated, ["w1", "w2"]).where(~place.eqNullSafe(F.col("first")))
+        .where(~F.col("first").eqNullSafe(F.col("last"))).select(window, "first")
+    # Joined by another expression than they are grouped by, both sides get
+    # shuffled, and adaptive execution can split a very frequent window.
+    later = windows.select("doc", "digest", "at", window).join(repeated, "window") \
+        .where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc", "digest").agg(F.sort_array(F.collect_set("at")).alias("starts"))
 
 

@@ -9,14 +9,15 @@ all of it lies within 2r bits, so links to its smallest member connect it.
 The values are not shuffled one by one.  A fingerprint goes once to each key,
 its leading bits with up to r of them flipped, and the task that holds a key
 emits there the values that start with it.  Copies of a text share a
-fingerprint and count once, and a crowd of similar fingerprints is spread over
-keys and worked on in blocks of bounded size.
+fingerprint and count once.  A key that a crowd of similar fingerprints comes
+to is split by further bits until no key holds more than a bounded number.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,11 +31,17 @@ from biograph.session import cut_lineage
 
 BITS = 64
 SEED = 42
-# Shingles hashed at a time, values emitted at a time, and fingerprints that a
-# key holds on average before its neighbours are counted in.
+# Shingles hashed at a time, values emitted at a time, fingerprints that a key
+# holds on average before its neighbours are counted in, and those that it may
+# hold with them before it is split.
 HASH_BLOCK = 1 << 17
 VALUE_BLOCK = 1 << 22
 FINGERPRINTS_PER_KEY = 500
+MOST_PER_KEY = 20_000
+# Bits by which keys grow at a time.  The last bit is never part of a key: only
+# some 4,000 fingerprints are within two bits of the others.
+KEY_STEP = 8
+LONGEST_KEY = BITS - 1
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -130,33 +137,62 @@ def _links_of_key(prints: np.ndarray, left: np.ndarray, key_bits: int, keyed: np
     return prints[_connected(a[near], b[near], n)]
 
 
-def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def _extend_keys(routed: DataFrame, taken: int, bits: int) -> DataFrame:
+    """(fingerprint, key, left) with keys of ``taken`` bits, sent on to all keys
+    with ``bits`` more that flipping up to ``left`` of these bits leads to."""
+    flips = [(sum(1 << b for b in c), n) for n in range(bits + 1) for c in combinations(range(bits), n)]
+    own = F.shiftrightunsigned("fingerprint", BITS - taken - bits).bitwiseAND(F.lit((1 << bits) - 1))
+    flip = F.explode(F.filter(F.array(*[
+        F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(n).alias("n")) for mask, n in flips]),
+        lambda f: f["n"] <= F.col("left")))
+    return routed.withColumn("flip", flip).select(
+        "fingerprint", F.shiftleft("key", bits).bitwiseOR(own.bitwiseXOR(F.col("flip.mask"))).alias("key"),
+        (F.col("left") - F.col("flip.n")).alias("left"))
+
+
+def _route(prints: DataFrame, radius: int, key_bits: int, most_per_key: int) -> DataFrame:
+    """(fingerprint, key, left, taken): every fingerprint at each key, of
+    ``taken`` leading bits, that up to ``radius`` flips lead to; ``left`` are
+    the flips that remain for the other bits."""
+    routed = prints.select("fingerprint", F.lit(0).cast("long").alias("key"), F.lit(radius).alias("left"))
+    for at in range(0, key_bits, KEY_STEP):
+        routed = _extend_keys(routed, at, min(KEY_STEP, key_bits - at))
+    placed, taken = [], key_bits
+    while taken < LONGEST_KEY:
+        counts = routed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        # Dealt out anew, so that the joins below shuffle both sides and can
+        # split a crowded key's rows.
+        crowded = cut_lineage(counts.where(F.col("n") > most_per_key).select("key").repartition(8))
+        if crowded.isEmpty():
+            break
+        placed.append(routed.join(crowded, "key", "left_anti").withColumn("taken", F.lit(taken)))
+        more = min(KEY_STEP, LONGEST_KEY - taken)
+        routed = cut_lineage(_extend_keys(routed.join(crowded, "key", "left_semi"), taken, more))
+        taken += more
+    return reduce(DataFrame.unionByName, placed, routed.withColumn("taken", F.lit(taken)))
+
+
+def near_links(prints: DataFrame, max_bits: int = 4, most_per_key: int = MOST_PER_KEY) -> DataFrame:
     """Links (u, v) between distinct fingerprints, given in the long column
     ``fingerprint``, such that two fingerprints are connected by links exactly
     if steps of at most ``max_bits`` differing bits connect them."""
     if max_bits % 2 or not 0 < max_bits < 16:
         raise ValueError("max_bits must be an even number from 2 to 14")
-    radius = max_bits // 2
     key_bits = min(30, max(1, round(math.log2(max(1, prints.count()) / FINGERPRINTS_PER_KEY + 1))))
-    flips = [(sum(1 << b for b in c), radius - k) for k in range(min(radius, key_bits) + 1)
-             for c in combinations(range(key_bits), k)]
-    key = F.shiftrightunsigned("fingerprint", BITS - key_bits)
-    routed = prints.select("fingerprint", key.alias("key"), F.explode(F.array(*[
-        F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(left).alias("left"))
-        for mask, left in flips])).alias("flip")).select(
-        F.col("key").bitwiseXOR(F.col("flip.mask")).alias("key"), "fingerprint", "flip.left")
 
     def links(group: pa.Table) -> pa.Table:
         prints = group["fingerprint"].to_numpy().view(np.uint64)
         order = np.argsort(prints)
         prints, left = prints[order], group["left"].to_numpy()[order].astype(np.int64)
-        low = np.uint64((1 << BITS - key_bits) - 1)
-        keyed = prints & low | np.uint64(group["key"][0].as_py() << BITS - key_bits)
-        first = _links_of_key(prints, left, key_bits, keyed, max_bits)
+        taken = group["taken"][0].as_py()
+        low = np.uint64((1 << BITS - taken) - 1)
+        keyed = prints & low | np.uint64(group["key"][0].as_py() << BITS - taken)
+        first = _links_of_key(prints, left, taken, keyed, max_bits)
         moved = first != prints
         return pa.table({"u": prints[moved].view(np.int64), "v": first[moved].view(np.int64)})
 
-    return routed.groupBy("key").applyInArrow(links, "u long, v long")
+    return _route(prints, max_bits // 2, key_bits, most_per_key) \
+        .groupBy("taken", "key").applyInArrow(links, "u long, v long")
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -175,6 +211,10 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     labels = component_labels(near_links(distinct, max_bits))
     grouped = distinct.join(labels.withColumnRenamed("id", "fingerprint"), "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    # Joined by another expression than they are grouped by, both sides get
+    # shuffled, and adaptive execution can split a very large component.
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id")) \
+        .select(F.struct("component").alias("group"), "component_id")
+    members = grouped.withColumn("group", F.struct("component")).join(smallest, "group") \
+        .select("fingerprint", "component_id")
     return marked.join(members, "fingerprint").select(doc_id, "fingerprint", "component_id")
