@@ -10,7 +10,7 @@ The values are not shuffled one by one.  A fingerprint goes once to each key,
 its leading bits with up to r of them flipped, and the task that holds a key
 emits there the values that start with it.  Copies of a text share a
 fingerprint and count once.  A key that a crowd of similar fingerprints comes
-to is split by further bits until no key holds more than a bounded number.
+to is split by further bits until no key emits more than a bounded number of values.
 """
 
 from __future__ import annotations
@@ -32,14 +32,13 @@ from biograph.session import cut_lineage
 BITS = 64
 SEED = 42
 # Shingles hashed at a time, values emitted at a time, fingerprints that a key
-# holds on average before its neighbours are counted in, and those that it may
-# hold with them before it is split.
+# holds on average before its neighbours are counted in, and values that a key
+# may emit before it is split; on average it emits some 1.5 million.
 HASH_BLOCK = 1 << 17
 VALUE_BLOCK = 1 << 22
 FINGERPRINTS_PER_KEY = 500
-MOST_PER_KEY = 20_000
-# Bits by which keys grow at a time.  The last bit is never part of a key: only
-# some 4,000 fingerprints are within two bits of the others.
+MOST_VALUES = 1 << 24
+# Bits by which a split key grows.  The last bit is never part of a key.
 KEY_STEP = 8
 LONGEST_KEY = BITS - 1
 
@@ -137,42 +136,51 @@ def _links_of_key(prints: np.ndarray, left: np.ndarray, key_bits: int, keyed: np
     return prints[_connected(a[near], b[near], n)]
 
 
-def _extend_keys(routed: DataFrame, taken: int, bits: int) -> DataFrame:
-    """(fingerprint, key, left) with keys of ``taken`` bits, sent on to all keys
-    with ``bits`` more that flipping up to ``left`` of these bits leads to."""
-    flips = [(sum(1 << b for b in c), n) for n in range(bits + 1) for c in combinations(range(bits), n)]
+def _extend_keys(routed: DataFrame, taken: int, bits: int, radius: int) -> DataFrame:
+    """``routed`` rows (fingerprint, key, left and others) with keys of ``taken``
+    bits, sent on to all keys with ``bits`` more that flipping up to ``left`` of
+    these bits leads to."""
+    flips = [(sum(1 << b for b in c), n) for n in range(min(radius, bits) + 1)
+             for c in combinations(range(bits), n)]
     own = F.shiftrightunsigned("fingerprint", BITS - taken - bits).bitwiseAND(F.lit((1 << bits) - 1))
-    flip = F.explode(F.filter(F.array(*[
-        F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(n).alias("n")) for mask, n in flips]),
-        lambda f: f["n"] <= F.col("left")))
-    return routed.withColumn("flip", flip).select(
-        "fingerprint", F.shiftleft("key", bits).bitwiseOR(own.bitwiseXOR(F.col("flip.mask"))).alias("key"),
-        (F.col("left") - F.col("flip.n")).alias("left"))
+    return routed.withColumn("flip", F.explode(F.array(*[
+        F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(n).alias("n")) for mask, n in flips]))) \
+        .where(F.col("flip.n") <= F.col("left")).withColumns({
+            "key": F.shiftleft("key", bits).bitwiseOR(own.bitwiseXOR(F.col("flip.mask"))),
+            "left": F.col("left") - F.col("flip.n")}).drop("flip")
 
 
-def _route(prints: DataFrame, radius: int, key_bits: int, most_per_key: int) -> DataFrame:
+def _route(prints: DataFrame, radius: int, key_bits: int, most_values: int) -> DataFrame:
     """(fingerprint, key, left, taken): every fingerprint at each key, of
     ``taken`` leading bits, that up to ``radius`` flips lead to; ``left`` are
     the flips that remain for the other bits."""
-    routed = prints.select("fingerprint", F.lit(0).cast("long").alias("key"), F.lit(radius).alias("left"))
-    for at in range(0, key_bits, KEY_STEP):
-        routed = _extend_keys(routed, at, min(KEY_STEP, key_bits - at))
-    placed, taken = [], key_bits
-    while taken < LONGEST_KEY:
-        counts = routed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-        # Dealt out anew, so that the joins below shuffle both sides and can
+    def first_keys(rows: DataFrame) -> DataFrame:
+        start = {"key": F.lit(0).cast("long"), "left": F.lit(radius)}
+        return _extend_keys(rows.withColumns(start), 0, key_bits, radius)
+
+    def crowded_keys(rows: DataFrame, taken: int) -> DataFrame:
+        emitted = F.array(*[F.lit(sum(math.comb(BITS - taken, k) for k in range(left + 1))).cast("long")
+                            for left in range(radius + 1)])
+        values = rows.groupBy("key").agg(F.sum(F.col("n") * emitted[F.col("left")]).alias("values"))
+        # Dealt out anew, so that joins with them shuffle both sides and can
         # split a crowded key's rows.
-        crowded = cut_lineage(counts.where(F.col("n") > most_per_key).select("key").repartition(8))
-        if crowded.isEmpty():
-            break
+        return cut_lineage(values.where(F.col("values") > most_values).select("key").repartition(8))
+
+    # What comes to the first keys follows from how many fingerprints start alike.
+    head = F.col("fingerprint").bitwiseAND(F.lit(-1 << BITS - key_bits))
+    heads = prints.groupBy(head.alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
+    crowded = crowded_keys(first_keys(heads), key_bits)
+    routed, placed, taken = first_keys(prints), [], key_bits
+    while taken < LONGEST_KEY and not crowded.isEmpty():
         placed.append(routed.join(crowded, "key", "left_anti").withColumn("taken", F.lit(taken)))
         more = min(KEY_STEP, LONGEST_KEY - taken)
-        routed = cut_lineage(_extend_keys(routed.join(crowded, "key", "left_semi"), taken, more))
+        routed = cut_lineage(_extend_keys(routed.join(crowded, "key", "left_semi"), taken, more, radius))
         taken += more
+        crowded = crowded_keys(routed.withColumn("n", F.lit(1)), taken)
     return reduce(DataFrame.unionByName, placed, routed.withColumn("taken", F.lit(taken)))
 
 
-def near_links(prints: DataFrame, max_bits: int = 4, most_per_key: int = MOST_PER_KEY) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int = 4, most_values: int = MOST_VALUES) -> DataFrame:
     """Links (u, v) between distinct fingerprints, given in the long column
     ``fingerprint``, such that two fingerprints are connected by links exactly
     if steps of at most ``max_bits`` differing bits connect them."""
@@ -191,7 +199,7 @@ def near_links(prints: DataFrame, max_bits: int = 4, most_per_key: int = MOST_PE
         moved = first != prints
         return pa.table({"u": prints[moved].view(np.int64), "v": first[moved].view(np.int64)})
 
-    return _route(prints, max_bits // 2, key_bits, most_per_key) \
+    return _route(prints, max_bits // 2, key_bits, most_values) \
         .groupBy("taken", "key").applyInArrow(links, "u long, v long")
 
 

@@ -42,8 +42,8 @@ def test_fingerprint_matches_definition(text):
     assert sh.simhash(text, 4) % 2**64 == plain_fingerprint(text, 4)
 
 
-@pytest.mark.parametrize("max_bits,most_per_key", [(2, 10**4), (4, 10**4), (4, 12)])
-def test_links_connect_the_same_fingerprints_as_all_pairs(spark, monkeypatch, max_bits, most_per_key):
+@pytest.mark.parametrize("max_bits,most_values", [(2, 10**8), (4, 10**8), (4, 20_000)])
+def test_links_connect_the_same_fingerprints_as_all_pairs(spark, monkeypatch, max_bits, most_values):
     monkeypatch.setattr(sh, "FINGERPRINTS_PER_KEY", 20)
     rng = np.random.default_rng(3)
     prints = set()
@@ -55,7 +55,7 @@ def test_links_connect_the_same_fingerprints_as_all_pairs(spark, monkeypatch, ma
                 p ^= 1 << int(b)
     expected = plain_groups(prints, max_bits)
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    links = [(r.u, r.v) for r in sh.near_links(df, max_bits, most_per_key).collect()]
+    links = [(r.u, r.v) for r in sh.near_links(df, max_bits, most_values).collect()]
     group = {p: p for p in prints}
     for u, v in links * 40:
         group[u] = group[v] = min(group[u], group[v])
@@ -71,8 +71,9 @@ def test_crowded_keys_are_split(spark):
     flips = rng.integers(0, 64, (3000, 6))  # a crowd within six bits of one value
     prints = {sum(1 << int(b) for b in set(row)) for row in flips}
     df = spark.createDataFrame([(p - 2**64 if p >= 2**63 else p,) for p in prints], "fingerprint long")
-    routed = sh._route(df, 2, 3, 500)
-    assert routed.groupBy("taken", "key").count().agg({"count": "max"}).first()[0] <= 500
+    routed = sh._route(df, 2, 3, 10**6)
+    central = routed.where("left = 2").groupBy("taken", "key").count()
+    assert central.agg({"count": "max"}).first()[0] * 1000 <= 10**6
     assert routed.select("taken").distinct().count() > 1
 
 
