@@ -38,6 +38,22 @@ def graph_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return keep_known_endpoints(triples, ids).select(*TRIPLE)
 
 
+def late_valid_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges that a load round by round drops for good, because all their rows
+    came before both endpoints were nodes: (source, metaedge, target,
+    delivered_round, ready_round), with the first round that held the edge and
+    the one by whose end both its nodes had come."""
+    delivery = F.expr("file_id div 1000000")
+    first = nodes.groupBy("id").agg(F.min(delivery).alias("r"))
+    rows = usable_edges(edges).groupBy(*TRIPLE).agg(
+        F.min(delivery).alias("delivered_round"), F.max(delivery).alias("_last"))
+    placed = rows.join(first.select(F.col("id").alias("source"), F.col("r").alias("_rs")), "source") \
+        .join(first.select(F.col("id").alias("target"), F.col("r").alias("_rt")), "target") \
+        .withColumn("ready_round", F.greatest("_rs", "_rt"))
+    return placed.where(F.col("_last") < F.col("ready_round")) \
+        .select(*TRIPLE, "delivered_round", "ready_round")
+
+
 def drop_dangling_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edge lines whose source and target both name existing nodes; each line once."""
     lines = distinct_lines(edges.select("file_id", "line_no", *TRIPLE))
@@ -223,6 +239,16 @@ FROM u JOIN node_round s ON s.id = u.source AND s.r <= u.r
 GROUP BY u.source, u.metaedge, u.target
 """
 
+REPLAY_REJECTED_EDGES_SQL = f"""
+WITH {GRAPH_EDGES_CTE},
+dropped AS (SELECT * FROM ge EXCEPT
+            SELECT source, metaedge, target FROM ({INCREMENTAL_GRAPH_LOAD_SQL}))
+SELECT source, metaedge, target, min(e.file_id // 1000000) AS delivered_round,
+       greatest((SELECT min(file_id // 1000000) FROM kg_nodes WHERE id = source),
+                (SELECT min(file_id // 1000000) FROM kg_nodes WHERE id = target)) AS ready_round
+FROM dropped JOIN kg_edges e USING (source, metaedge, target) GROUP BY source, metaedge, target
+"""
+
 DROP_DANGLING_EDGES_SQL = """
 SELECT DISTINCT file_id, line_no, source, metaedge, target FROM kg_edges
 WHERE source IN (SELECT id FROM kg_nodes) AND target IN (SELECT id FROM kg_nodes)

@@ -16,6 +16,7 @@ from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
 from biograph.operators import profiles as prof
+from biograph.operators import signatures as sig
 from biograph.operators import similarity as sim
 from biograph.plans.graph_load import (
     GraphStore,
@@ -177,6 +178,17 @@ def incremental_graph_load(spark, data_dir):
     return store.edges().select(*edg.TRIPLE, "first_round")
 
 
+def replay_rejected_edges(spark, data_dir):
+    """Edges that the load round by round dropped because a node came later; the
+    stored table that results holds them and that load's own edges."""
+    nodes, edges = _nodes(spark, data_dir), _edges(spark, data_dir)
+    recovered = cut_lineage(edg.late_valid_edges(edges, nodes))
+    loaded = incremental_graph_load(spark, data_dir).select(*edg.TRIPLE)
+    VersionedTable(spark, _store(spark, data_dir, "replayed-edges")).write(
+        loaded.unionByName(recovered.select(*edg.TRIPLE)).distinct())
+    return recovered
+
+
 def metaedge_endpoint_check(spark, data_dir):
     return edg.metaedge_endpoint_check(graph_store(spark, data_dir).edges(),
                                        _nodes(spark, data_dir),
@@ -309,6 +321,16 @@ def candidate_ranking(spark, data_dir):
     return pth.candidate_ranking(gn, ge)
 
 
+def signature_reversal(spark, data_dir):
+    return sig.signature_reversal(*_graph(spark, data_dir))
+
+
+def candidate_report_export(spark, data_dir):
+    lines = cut_lineage(export.candidate_lines(pth.repurposing_candidates(*_graph(spark, data_dir))))
+    export.write_candidate_lines(spark, lines, _store(spark, data_dir, "candidate-lines"))
+    return lines
+
+
 def answer_candidate_requests(spark, data_dir):
     gn, ge = _graph(spark, data_dir)
     requests = read_table(spark, data_dir, "lookup_requests")

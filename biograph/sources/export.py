@@ -16,6 +16,7 @@ from biograph.operators.degrees import (
     TOP_COMPOUNDS_BY_GENES_SQL,
     TOP_DRUG_COUNT_GROUPS_SQL,
 )
+from biograph.operators.paths import REPURPOSING_CANDIDATES_SQL
 from biograph.sources.store import VersionedTable
 
 # Line layouts of the three sections (printf style; values are never cut).
@@ -62,6 +63,29 @@ def read_report_section(spark: SparkSession, root: str, section: str) -> DataFra
     return None if version is None else spark.read.text(table.data_path(version))
 
 
+def candidate_lines(candidates: DataFrame) -> DataFrame:
+    """(disease_id, rank, line) for ranked candidates, as '- id: name'."""
+    return candidates.select("disease_id", "rank", F.concat(
+        F.lit("- "), "compound_id", F.lit(": "), "compound_name").alias("line"))
+
+
+def write_candidate_lines(spark: SparkSession, lines: DataFrame, root: str) -> str:
+    """Write candidate lines as text, one folder per disease and in rank order
+    within it; returns the committed version, which replaces the last one whole.
+    A disease with very many lines gets several files, in the order of their
+    names."""
+    ordered = lines.repartitionByRange("disease_id", "rank").sortWithinPartitions("disease_id", "rank")
+    return VersionedTable(spark, root).write(
+        ordered.select("disease_id", "line"),
+        writer=lambda df, path: df.write.partitionBy("disease_id").text(path))
+
+
+CANDIDATE_REPORT_SQL = f"""
+SELECT disease_id, rank, '- ' || compound_id || ': ' || compound_name AS line
+FROM ({REPURPOSING_CANDIDATES_SQL})
+"""
+
+
 # Reference SQL (DuckDB) for the report lines, k = 5.
 def _report_sql() -> str:
     return f"""

@@ -7,6 +7,7 @@ from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
 from biograph.operators import profiles as prof
+from biograph.operators import signatures as sig
 from biograph.plans import jobs
 from biograph.sources import export, tsv
 
@@ -50,6 +51,9 @@ QUERIES = {
     "candidate_ranking": (jobs.candidate_ranking, pth.CANDIDATE_RANKING_SQL),
     "answer_candidate_requests": (jobs.answer_candidate_requests,
                                   pth.ANSWER_CANDIDATE_REQUESTS_SQL),
+    "signature_reversal": (jobs.signature_reversal, sig.SIGNATURE_REVERSAL_SQL),
+    "candidate_report_export": (jobs.candidate_report_export, export.CANDIDATE_REPORT_SQL),
+    "replay_rejected_edges": (jobs.replay_rejected_edges, edg.REPLAY_REJECTED_EDGES_SQL),
     "compound_degrees": (jobs.compound_degrees, deg.COMPOUND_DEGREES_SQL),
     "drugs_per_disease": (jobs.drugs_per_disease, deg.DRUGS_PER_DISEASE_SQL),
     "drug_count_histogram": (jobs.drug_count_histogram, deg.DRUG_COUNT_HISTOGRAM_SQL),
