@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from biograph.functions import edge_sign, edge_tag, graph_label
 from biograph.schema import COMPOUND_PREFIX, DRUG_CODES, PROFILE_CODES
 
-LINE_KEY = ["file_id", "line_no"]
-
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per input line.  Copies are identical, so the partial aggregate
-    collapses them before the shuffle even when one line is sent many times."""
-    return rows.dropDuplicates(LINE_KEY)
+    """One row per input line.  Copies are identical, so the partial hash
+    aggregate collapses them before the shuffle, without sorting."""
+    return rows.distinct()
 
 
 def nodes_of_kind(nodes: DataFrame, kind: str = "Compound") -> DataFrame:
