@@ -33,8 +33,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without passages of three lines or more that occur
-    earlier in the table."""
+    """Every document without passages of three lines or more, or whole shorter
+    texts, that occur earlier in the table."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents")) \
         .select("doc_id", "text", "lines_removed", "spans_removed")
 

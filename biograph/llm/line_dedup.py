@@ -1,6 +1,7 @@
 """Removal of passages that repeat across documents, by windows of lines.
 
-Every three consecutive lines form a window.  A window that occurs more than
+Every three consecutive lines form a window; a text of one or two lines is a
+window of its own, which only equals other whole texts.  A window that occurs more than
 once in the corpus stays where it comes first, in order of document id and
 position, and goes everywhere else.  Windows overlap, so a longer repeated
 passage is covered by several of them, whose positions are merged before the
@@ -30,10 +31,13 @@ def _windows(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.col(doc_id).alias("doc"), F.xxhash64(text).alias("digest"),
         F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("a"),
                                               F.xxhash64(F.lit(1), x).alias("b"))).alias("h"))
-    starts = hashed.where(F.size("h") >= WINDOW_LINES).select(
-        "doc", "digest", "h", F.explode(F.sequence(F.lit(0), F.size("h") - WINDOW_LINES)).alias("at"))
+    last = F.greatest(F.size("h") - WINDOW_LINES, F.lit(0))
+    starts = hashed.where(F.size("h") > 0).select(
+        "doc", "digest", "h", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    # The number of lines keeps short texts apart from windows of longer ones.
+    size = F.least(F.size("h"), F.lit(WINDOW_LINES))
     return starts.select("doc", "digest", "at", *[
-        F.xxhash64(*[F.col("h")[F.col("at") + i][part] for i in range(WINDOW_LINES)]).alias(name)
+        F.xxhash64(size, *[F.get("h", F.col("at") + i)[part] for i in range(WINDOW_LINES)]).alias(name)
         for part, name in (("a", "w1"), ("b", "w2"))])
 
 
@@ -58,9 +62,9 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id",
     last line (from 0) of each stretch that went.
 
     Lines are compared without white space at their ends; blank lines don't
-    count, but go with a passage around them.  A text of fewer than three lines
-    that aren't blank, an empty and a null one have no window and stay as they
-    are.  A text whose lines all occurred before becomes ''.  Rows that repeat
+    count, but go with a passage around them.  A text of one or two lines that
+    aren't blank goes if all of an earlier text has the same lines.  A blank, an
+    empty and a null text have no window and stay as they are.  A text whose lines all occurred before becomes ''.  Rows that repeat
     an id and its text count as one document and stay alike; a null id comes
     first in the order.  Other columns stay; own ones named like the two new
     ones are replaced."""
@@ -84,7 +88,7 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id",
         .withColumn("runs", F.arrays_zip(begins.alias("begin"), ends.alias("end")))
     spans = split.withColumn("spans", F.transform("runs", lambda r: F.struct(
         F.col("solid")[r["begin"]].alias("first"),
-        F.col("solid")[r["end"] + WINDOW_LINES - 1].alias("last"))))
+        F.col("solid")[F.least(r["end"] + WINDOW_LINES, F.size("solid")) - 1].alias("last"))))
 
     cut = F.col("spans")
 

@@ -12,10 +12,11 @@ def plain(rows):
         lines = text.split("\n")
         solid = [i for i, x in enumerate(lines) if x.strip()]
         gone = set()
-        for k in range(len(solid) - 2):
-            window = tuple(lines[i].strip() for i in solid[k:k + 3])
+        for k in range(max(len(solid) - 2, min(len(solid), 1))):
+            at = solid[k:k + 3]
+            window = tuple(lines[i].strip() for i in at)
             if window in seen:
-                gone.update(range(solid[k], solid[k + 2] + 1))
+                gone.update(range(at[0], at[-1] + 1))
             seen.add(window)
         out[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
@@ -47,3 +48,11 @@ def test_odd_rows(spark):
     assert got == sorted([(0, passage), (2, ""), (2, ""), (4, "x\ny"), (5, None), (6, ""),
                           (7, rows[5][1]), (9, "z\nend")], key=repr)
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_copies_of_one_and_two_lines(spark):
+    rows = [(1, "one long line"), (2, " one long line\n"), (3, "first\n\nsecond"), (4, "first\nsecond"),
+            (5, "first\nsecond\nthird"), (6, "second"), (7, "first\nsecond\n\n")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**{i: (t, 0) for i, t in rows}, 2: ("", 1), 4: ("", 2), 7: ("\n", 2)}
