@@ -10,9 +10,12 @@ document at all; templates that fail these bounds are passed over."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +34,11 @@ def bigrams(text: str) -> list[Bigram]:
     return list(zip(words, words[1:]))
 
 
+def _order(match: tuple[float, int, int, int]) -> tuple:
+    """Sorts the best matches first."""
+    return -match[0], match[1] - match[2], match[1:]
+
+
 class LicenseMatcher:
     """The templates, with an index from bigrams to the templates they're in."""
 
@@ -43,6 +51,10 @@ class LicenseMatcher:
             for pair in counts:
                 self.index[pair].append(number)
         self.index = dict(self.index)
+        # Other licences' templates that hold all of a template.
+        self.wider = [[n for n, (other, _) in enumerate(self.templates)
+                       if other != name and self.counts[number] <= self.counts[n]]
+                      for number, (name, _) in enumerate(self.templates)]
 
     def _best_stretches(self, number: int, hits: list[tuple[int, Bigram]],
                         total: int) -> Iterator[tuple[float, int, int, int]]:
@@ -64,10 +76,22 @@ class LicenseMatcher:
             inside[pair] -= 1
             overlap -= inside[pair] < need[pair]
 
+    def _around(self, match: tuple[float, int, int, int], found: Mapping[int, list],
+                taken: bytearray) -> Iterator[tuple[float, int, int, int]]:
+        """The free matches of wider templates that a match lies in."""
+        _, first, last, number = match
+        for wider in self.wider[number]:
+            some = found.get(wider, [])
+            low = bisect_left(some, last - len(self.templates[wider][1]), key=itemgetter(1))
+            for other in some[low:bisect_right(some, first, key=itemgetter(1))]:
+                if other[2] >= last and not any(taken[other[1]:other[2]]):
+                    yield other
+
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, dice, first word, last word) for each match, in order; of
         matches that overlap, the one with the highest coefficient, then the
-        longest stays."""
+        longest stays.  But a licence whose whole text is part of another's
+        gives way where the other matches around it."""
         pairs = bigrams(text or "")
         shared = list(map(self.index.get, pairs))
         if not any(shared):
@@ -76,16 +100,18 @@ class LicenseMatcher:
         for at, numbers in enumerate(shared):
             for number in numbers or ():
                 hits[number].append((at, pairs[at]))
-        found = []
+        found: dict[int, list[tuple[float, int, int, int]]] = {}
         for number, some in hits.items():
             size = len(self.templates[number][1])
             length = min(size, len(pairs))
             if 2 * min(len(some), length) >= self.threshold * (size + length):
-                found.extend(self._best_stretches(number, some, len(pairs)))
+                found[number] = list(self._best_stretches(number, some, len(pairs)))
         taken = bytearray(len(pairs) + 1)
         kept = []
-        for dice, first, last, number in sorted(found, key=lambda m: (-m[0], m[1] - m[2], m[1:])):
-            if not any(taken[first:last]):
+        for match in sorted(chain.from_iterable(found.values()), key=_order):
+            if not any(taken[match[1]:match[2]]):
+                dice, first, last, number = min(self._around(match, found, taken), key=_order,
+                                                default=match)
                 taken[first:last] = b"\1" * (last - first)
                 kept.append((self.templates[number][0], dice, first, last))
         return sorted(kept, key=lambda m: m[2])

@@ -47,3 +47,26 @@ def test_every_template_is_found_in_a_long_text(spark):
     assert sorted((r.doc_id, r.license) for r in got) == sorted((n, n) for n, _ in rows)
     assert all(r.dice > 0.99 for r in got)
     assert find_licenses(df.limit(0)).count() == 0
+
+
+def test_related_licences_get_their_own_names():
+    matcher = LicenseMatcher(LICENSE_TEXTS, 0.8)
+    conditions = LICENSE_TEXTS["BSD-2-Clause"][-1]
+    library = """This library is free software; you can redistribute it and/or modify it under the
+        terms of the GNU {} General Public License as published by the Free Software Foundation;
+        either version {} of the License, or (at your option) any later version."""
+    texts = {
+        "BSD-2-Clause": f"{conditions} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        "BSD-3-Clause": f"""{conditions} * Neither the name of Some Company Inc. nor the names of its
+            contributors may be used to endorse or promote products derived from this software
+            without specific prior written permission. THIS SOFTWARE IS PROVIDED""",
+        "LGPL-2.1": library.format("Lesser", "2.1"),
+        "LGPL-3.0": library.format("Lesser", "3"),
+        "AGPL-3.0": library.format("Affero", "3"),
+        "GPL-2.0": library.format("", "2"),
+        "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+        "CC-BY-3.0": "Text: licensed under CC BY 3.0, see below",
+        "EPL-2.0": "It is licensed under the Eclipse Public License 2.0.",
+    }
+    assert {name: [m[0] for m in matcher.find(f"Some words before. {text} And some after.")]
+            for name, text in texts.items()} == {name: [name] for name in texts}
