@@ -36,11 +36,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates;
-    documents without an id stay."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id,
+    and of different texts with that id the one with the smallest hash.  Rows
+    without an id come last."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("a"),
+                   F.xxhash64(F.lit(1), "text").alias("b"))
+    keyed = docs.withColumn("_row", row)
+    groups = simhash.near_duplicate_groups(keyed, "_row", shingle_words=4, max_bits=4)
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    # Rows that repeat an id and its text share a key; one of them is enough.
+    return keyed.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

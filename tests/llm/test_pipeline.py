@@ -20,7 +20,8 @@ def test_bad_and_repeated_documents_go_and_the_rest_is_packed(spark, tmp_path):
     toxic = [(i, f"{text(20)} you zorbling snudface {text(20)}") for i in range(300, 360)]
     passage = "\n".join(text(9) for _ in range(4))
     repeats = [(i, f"{text()}\n{passage}\n{text()}") for i in (400, 401)]
-    copies = [(500 + i, clean[i][1]) for i in range(20)]
+    copies = [(500 + i, clean[i][1]) for i in range(20)]  # all their lines go, and one '' stays
+    copies += [(550 + i, clean[i][1].upper()) for i in range(20)]
     odd = [(600, None), (601, "")]
     rows = [(i, t, "en", "made up", len(t or "")) for i, t in clean + toxic + repeats + copies + odd]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int") \
@@ -34,4 +35,18 @@ def test_bad_and_repeated_documents_go_and_the_rest_is_packed(spark, tmp_path):
     tokenizer: tiktoken.Encoding = read_tokenizer(default_file("byte_bpe_50k.json"))
     texts = {i: tokenizer.decode(x[:-1]) for i, x in ids.items()}
     before, after = repeats[1][1].split(f"\n{passage}\n")
-    assert texts == {**dict(clean), 400: repeats[0][1], 401: f"{before}\n{after}", 600: ""}
+    assert texts == {**dict(clean), 400: repeats[0][1], 401: f"{before}\n{after}", 500: ""}
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (" ".join("".join(rng.choices("aeioulmnrst", k=6)) for _ in range(60))
+                     for _ in range(5))
+    rows = [(1, a), (2, a), (2, b),  # an id on two texts, one of them a copy
+            (3, c), (3, c), (4, c),  # repeated rows of the smallest id
+            (None, d), (None, d), (None, e), (5, e), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        [(1, a), (2, b), (3, c), (None, d), (5, e), (None, None)], key=repr)
