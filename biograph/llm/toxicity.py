@@ -3,8 +3,12 @@
 A lexicon of insults is learned from labelled texts and joined to a short
 general list.  It is kept as a trie.  Words run through a Levenshtein automaton
 intersected with the trie, whose states are made when a word first reaches
-them: it accepts terms, longer terms with one letter wrong, missing or added,
-and words that start with a learned stem.  Each hit is judged by the words
+them: it accepts terms, terms with one letter wrong, missing or added, and words
+that start with a learned stem.  Digits and signs that look like a letter count
+as that letter.  One letter turns many a short term or stem into an ordinary
+word, so there a misspelling only counts if neither a clean labelled text nor a
+short list of such words holds it.
+Each hit is judged by the words
 around it: in quotation marks or after a verb of reporting it counts as
 quotation, near an address or another hit as abuse.  A logistic regression over
 these sums gives the score.
@@ -16,7 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain
 
 import pyarrow as pa
@@ -32,6 +36,12 @@ from biograph.session import cut_lineage
 INSULTS = ("bastard", "clown", "coward", "creep", "disgusting", "dumb", "filth", "fool", "freak",
            "garbage", "idiot", "imbecile", "jerk", "loser", "lunatic", "moron", "parasite",
            "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
+# Ordinary words that one letter sets apart from the short ones among these.
+ORDINARY = frozenset((
+    "cree", "creed", "creek", "creel", "crown", "dub", "duma", "dump",
+    "fifth", "filch", "firth", "foal", "foil", "foo", "food", "foot", "foul", "fowl", "idiom", "laser",
+    "leser", "loner", "looser", "lose", "lover", "lower", "moon", "moran", "mormon", "morn", "morton",
+    "scam", "scrum", "scud", "slum", "sum", "swum", "thrash"))
 # Words that report what somebody else said, and words that address a reader.
 REPORTING = frozenset(("called", "calls", "quote", "quoted", "said", "says", "term", "word",
                        "wrote"))
@@ -40,7 +50,15 @@ QUOTES = "\"«»“”„‘’"
 
 WORD = re.compile(r"[^\W_]+")
 CONTEXT_WORDS = 5
-MISSPELT_LETTERS = 6  # shorter terms must match exactly
+MISSPELT_LETTERS = 6  # misspellings of shorter terms may be ordinary words
+SHORTEST_MISSPELT = 4  # one wrong letter leaves too little of shorter terms
+# Characters and the letters that they stand for, among them Cyrillic ones.
+LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
+               "\u0430": "a", "\u0435": "e", "\u043e": "o", "\u0440": "p", "\u0441": "c",
+               "\u0443": "y", "\u0445": "x", "\u0456": "i"}
+# Signs inside a word, but not the one in a mail address.
+SIGNS = re.compile(r"(?<=[^\W\d_])[@$]+(?=[^\W_]+\b(?!\.\w))")
+SIGN_DIGITS = str.maketrans("@$", "45")
 STEM_LETTERS = range(4, 9)
 LEAST_LOG_ODDS = 2.5
 REMEMBERED_WORDS = 500_000
@@ -53,6 +71,7 @@ class State(dict):
         super().__init__()
         self.places, self.matcher = places, matcher
         self.stem, self.end = matcher.accepted(places)
+        self.doubtful_stem, self.doubtful_end = matcher.doubtful(places)
 
     def __missing__(self, letter: str) -> State:
         state = self[letter] = self.matcher.states[self.matcher.after(self.places, letter)]
@@ -60,16 +79,24 @@ class State(dict):
 
 
 class LexiconMatcher:
-    """The trie of the terms, run through by the automaton."""
-
-    def __init__(self, terms: dict[str, float], stems: dict[str, float]):
+    """The trie of the terms, run through by the automaton.  ``ordinary`` are
+    the words that can't be misspellings of short terms and of stems; without
+    it, none of these count."""
+
+    def __init__(self, terms: dict[str, float], stems: dict[str, float],
+                 ordinary: frozenset[str] | None = None):
+        self.ordinary = ordinary
+        self.short: dict[int, float] = {}
         self.children: list[dict[str, int]] = [{}]
         self.term: dict[int, tuple[float, bool]] = {}
         self.stem: dict[int, float] = {}
         for term, weight in terms.items():
             self.term[self._node(term)] = weight, len(term) >= MISSPELT_LETTERS
+            if SHORTEST_MISSPELT <= len(term) < MISSPELT_LETTERS:
+                self.short[self._node(term)] = weight
         for stem, weight in stems.items():
             self.stem[self._node(stem)] = weight
+        self.numbers = {t: (w, False) for t, w in terms.items() if t.isdecimal()}
         self.states = Remembered(lambda places: State(places, self))
         self.start = self.states[frozenset({(0, 0)})]
         self.hits = Remembered(self._hit)
@@ -85,12 +112,12 @@ class LexiconMatcher:
 
     def after(self, places: frozenset, letter: str) -> frozenset:
         """Nodes with the errors made on the way, one letter later.  The first
-        letter must be right."""
+        letter must be right or look alike."""
         reached = set()
         for node, errors in places:
             below = self.children[node]
-            if letter in below:
-                reached.add((below[letter], errors))
+            reached.update((below[x], errors) for x in (letter, *LOOK_ALIKES.get(letter, ""))
+                           if x in below)
             if node and not errors:
                 reached.add((node, 1))  # a letter too many
                 reached.update((child, 1) for child in below.values())  # a wrong letter
@@ -107,25 +134,42 @@ class LexiconMatcher:
         right = [self.term[n][0] for n, errors in places if not errors and n in self.term]
         if right:
             return stem, (max(right), False)
-        near = [n for n, errors in places if errors]
-        near += [c for n, errors in places if n and not errors for c in self.children[n].values()]
-        wrong = [self.term[n][0] for n in near if n in self.term and self.term[n][1]]
+        wrong = [self.term[n][0] for n in self._near(places) if n in self.term and self.term[n][1]]
         return stem, (max(wrong), True) if wrong else None
 
+    def _near(self, places: frozenset) -> list[int]:
+        """The nodes that a word which ends here misses by one error."""
+        return [n for n, errors in places if errors] + [
+            c for n, errors in places if n and not errors for c in self.children[n].values()]
+
+    def doubtful(self, places: frozenset) -> tuple[float, float]:
+        """The weights of a stem read with an error, and of a short term that a
+        word which ends here may misspell."""
+        return (max((self.stem.get(n, 0.0) for n, errors in places if errors), default=0.0),
+                max((self.short.get(n, 0.0) for n in self._near(places)), default=0.0))
+
     def _hit(self, word: str) -> tuple[float, bool] | None:
-        state = self.start
+        if word.isdecimal():  # a number, whatever its digits look like
+            return self.numbers.get(word)
+        state, doubtful = self.start, 0.0
         for letter in word:
             state = state[letter]
             if state.stem:
                 return state.stem, False
+            doubtful = max(doubtful, state.doubtful_stem)
             if not state.places:
-                return None
-        return state.end
+                break
+        doubtful = max(doubtful, state.doubtful_end)
+        if state.end or not doubtful or self.ordinary is None or word in self.ordinary:
+            return state.end
+        return doubtful, True
 
     def features(self, text: str | None) -> list[float]:
         """Sums over the hits: abuse, addressed abuse, quotation, misspelt
         terms, number of different terms, and hits for each hundred words."""
         lowered = (text or "").lower()
+        if "@" in lowered or "$" in lowered:
+            lowered = SIGNS.sub(lambda m: m[0].translate(SIGN_DIGITS), lowered)
         words = WORD.findall(lowered)
         hits = list(map(self.hits.__getitem__, words))
         if len(self.hits) > REMEMBERED_WORDS:
@@ -164,13 +208,14 @@ class ToxicityModel:
     stems: dict[str, float]
     coefficients: list[float] = field(default_factory=lambda: [0.0] * 6)
     intercept: float = 0.0
+    ordinary: frozenset[str] | None = None
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in vars(self).items() if k != "matcher"}
 
     def features(self, text: str | None) -> list[float]:
         if "matcher" not in vars(self):
-            self.matcher = LexiconMatcher(self.terms, self.stems)
+            self.matcher = LexiconMatcher(self.terms, self.stems, self.ordinary)
         return self.matcher.features(text)
 
     def score(self, text: str | None) -> float:
@@ -229,6 +274,21 @@ def _lexicon(toxic: DataFrame, clean: DataFrame) -> ToxicityModel:
     return ToxicityModel(terms, stems)
 
 
+def _mistakable_words(clean: DataFrame, model: ToxicityModel) -> dict[str, int]:
+    """The words of clean texts that would count as misspellings, and in how
+    many texts each occurs."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = LexiconMatcher(model.terms, model.stems, frozenset()).hits
+        found = Counter(word for batch in batches for text in batch.column(0).to_pylist()
+                        for word in set(WORD.findall(text.lower())) if (hits[word] or (0, False))[1])
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()),
+                                          pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    counts = clean.mapInArrow(find, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {r.word: r.n for r in counts.collect()}
+
+
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                  max_documents: int = 20_000) -> ToxicityModel:
     """Learn a model from texts with labels 0 and 1.
@@ -247,6 +307,11 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
         model.coefficients, model.intercept = [1.0, 0.5, 0.0, 0.5, 0.5, 0.5], -3.0
         return model
 
+    # While the regression learns, a clean text's own words don't speak for it:
+    # only those that another clean text holds too are ordinary.
+    mistakable = _mistakable_words(clean, model)
+    model.ordinary = ORDINARY.union(w for w, n in mistakable.items() if n > 1)
+
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([model.features(t.as_py()) for t in texts], pa.list_(pa.float64()))
@@ -254,7 +319,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     known = cut_lineage(rows.select(array_to_vector(features("text")).alias("features"), "label"))
     fitted = LogisticRegression(regParam=1e-4, maxIter=100).fit(known)
     model.coefficients, model.intercept = fitted.coefficients.tolist(), float(fitted.intercept)
-    return model
+    return replace(model, ordinary=ORDINARY.union(mistakable))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text",

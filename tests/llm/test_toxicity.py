@@ -63,3 +63,17 @@ def test_held_out_texts_and_odd_rows(spark, texts):
 def test_without_labels_the_general_list_decides(spark):
     model = fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert model.score("you stupid idiot, you moron") > 0.3 > model.score("a good day")
+
+
+def test_disguised_and_short_terms(spark, texts):
+    # Insults and their misspellings are made up or put together for the test.
+    matcher = LexiconMatcher({"idiot": 2.0, "loser": 3.0, "505": 1.0}, {"snudf": 4.0},
+                             frozenset({"lower", "snuffed"}))
+    assert {w: matcher.hits[w] for w in ("idi0t", "1d10t", "idoit", "idiott", "lozer", "lower", "5nudface",
+                                         "snutface", "snuffed", "10532", "505", "sos")} == {
+        "idi0t": (2.0, False), "1d10t": (2.0, False), "idoit": None, "idiott": (2.0, True),
+        "lozer": (3.0, True), "lower": None, "5nudface": (4.0, False), "snutface": (4.0, True),
+        "snuffed": None, "10532": None, "505": (1.0, False), "sos": None}
+    model = fit_toxicity(spark.createDataFrame(texts, "doc_id long, text string, toxic int"))
+    for text in ("what an idi0t and a m0ron", "you tr@sh"):
+        assert model.score(text) >= 0.3 > model.score("a lower crown and food")
