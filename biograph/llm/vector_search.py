@@ -31,11 +31,12 @@ def finite_vectors(rows: DataFrame, row_id: str, vector: str) -> DataFrame:
 
 
 def without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
-    """At most k + 1 rows of each vector, those with the smallest ids: with ties
-    going to smaller ids, no search for k others can return more."""
+    """The k + 1 smallest ids of each vector, with at most k rows of each: with
+    ties going to smaller ids, no search for k rows of other ids can return more."""
+    same_id = Window.partitionBy("vector", "id").orderBy("id")
     order = Window.partitionBy("vector").orderBy("id")
-    return vectors.withColumn("copy", F.row_number().over(order)) \
-        .where(F.col("copy") <= k + 1).drop("copy")
+    return vectors.withColumn("copy", F.row_number().over(same_id)).where(F.col("copy") <= k) \
+        .withColumn("copy", F.dense_rank().over(order)).where(F.col("copy") <= k + 1).drop("copy")
 
 
 def in_chunks(vectors: DataFrame, rows_per_chunk: int) -> DataFrame:

@@ -88,3 +88,10 @@ def test_few_and_no_rows(spark, search):
     got = found(search(df, df.where("vec_id = 0"), k=20))
     assert got == {0: [(1, 0.0), (2, 0.0)]}
     assert search(df.limit(0), df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("search", [metric_tree.top_inner_products, cross_polytope.near_vectors])
+def test_repeated_rows_of_a_query_take_no_places(spark, search):
+    df = table(spark, [0] * 6 + [1, 2, 3, 4, 4, 5], [np.eye(16)[0]] * 12)
+    got = found(search(df, df.where("vec_id = 0").limit(1), k=5))
+    assert got == {0: [(1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0), (4, 1.0)]}
