@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biograph.llm import (byte_bpe, cross_polytope, licenses, line_dedup, metric_tree, packing, simhash,
-                          toxicity, url_filter)
+from biograph.llm import (byte_bpe, cross_polytope, lexical_search, licenses, line_dedup, metric_tree, packing,
+                          secrets, simhash, token_alignment, toxicity, url_filter)
+from biograph.llm.stored import stored
 from biograph.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -110,3 +111,43 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     model = url_filter.fit_url_filter(labelled)
     return url_filter.judge_urls(pages, URL_RULES, model) \
         .select("page_id", "host", "path", "rule", "verdict")
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with digests
+    of the token groups and how usual the aligned pairs are in all documents."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def numbers(side: Column) -> Column:
+        return F.array_join(side.cast("array<string>"), ",")
+
+    groups = F.array_join(F.transform("alignment.groups", lambda g: F.concat(
+        numbers(g["a"]), F.lit("|"), numbers(g["b"]))), ";")
+    rows = aligned.select("doc_id", *[F.size(f"alignment.{side}_ids").cast("long").alias(f"n_{side}") for side in "ab"],
+                          F.size("alignment.groups").cast("long").alias("n_groups"),
+                          F.when(F.size("alignment.groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
+                          token_alignment.linked_ids("alignment").alias("links"))
+    weighed = token_alignment.weigh_links(stored(rows, "token-links"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+                          "weight.n_best", "weight.count_sum", "groups_sha256")
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: the number of each kind that goes by its looks,
+    a digest of these, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secrets.BY_LOOKS]
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BY_LOOKS))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed("secrets").alias("spans"))
+
+
+def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item the 50 documents that match its words best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "benchmark"), k=50)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograph.llm.vocabulary import default_file, read_tokenizer
+from biograph.llm.vocabulary import default_file, token_ids
 
 END_OF_DOCUMENT = 0
 
@@ -134,11 +134,10 @@ def pack_documents(documents: DataFrame, size: int = 1024, doc_id: str = "doc_id
               "doc_tokens long, sequence_id long, offset long")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, np.ndarray]]:
-        tokenizer = read_tokenizer(path)
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode_to_numpy(value.as_py() or "", allowed_special="all")
-                yield doc, np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                ids = token_ids(value.as_py() or "", path, special=True)
+                yield doc, np.array([*ids, END_OF_DOCUMENT], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 33

@@ -11,6 +11,7 @@ import os
 from functools import lru_cache
 
 import tiktoken
+import tokenizers
 
 # How these vocabularies split a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -50,3 +51,21 @@ def read_tokenizer(path: str) -> tiktoken.Encoding:
              for token, rank in stored["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
                              mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _reference_tokenizer(path: str, special: bool) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
+
+
+def token_ids(text: str, path: str, special: bool) -> list[int]:
+    """The text's ids by a byte-level BPE file in the format of the tokenizers
+    library.  The strings of special tokens stand for them if ``special``, else
+    they are text like any other."""
+    encoding = read_tokenizer(path)
+    try:
+        return encoding.encode(text, allowed_special="all" if special else set(), disallowed_special=())
+    except ValueError:  # white space too long for the fast encoder
+        return _reference_tokenizer(path, special).encode(text, add_special_tokens=False).ids

@@ -14,7 +14,7 @@ def test_every_id_lies_in_one_piece_and_windows_are_full(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(["tree", "of", "Größe", "42", "\n"], int(n)))
              for n in rng.integers(1, 1500, 200)]
-    rows = list(enumerate([None, "", "", LONG, LONG, *texts]))
+    rows = list(enumerate([None, "", "", LONG, LONG, " " * 1_000_000 + "x", *texts]))
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, start string")
     pieces = pack_documents(df.coalesce(2)).collect()
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
