@@ -116,20 +116,14 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, with digests
     of the token groups and how usual the aligned pairs are in all documents."""
-    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-
-    def numbers(side: Column) -> Column:
-        return F.array_join(side.cast("array<string>"), ",")
-
-    groups = F.array_join(F.transform("alignment.groups", lambda g: F.concat(
-        numbers(g["a"]), F.lit("|"), numbers(g["b"]))), ";")
-    rows = aligned.select("doc_id", *[F.size(f"alignment.{side}_ids").cast("long").alias(f"n_{side}") for side in "ab"],
-                          F.size("alignment.groups").cast("long").alias("n_groups"),
-                          F.when(F.size("alignment.groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
-                          token_alignment.linked_ids("alignment").alias("links"))
-    weighed = token_alignment.weigh_links(stored(rows, "token-links"))
-    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
-                          "weight.n_best", "weight.count_sum", "groups_sha256")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(documents, with_overlaps=False).select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    pairs = stored(aligned.select("doc_id", "n_a", "n_b", digest, "end_a", "end_b"), "token-pairs")
+    n_pairs = F.size("end_a").cast("long")
+    return token_alignment.weigh_pairs(pairs).select(
+        "doc_id", "n_a", "n_b", n_pairs.alias("n_groups"), n_pairs.alias("n_links"), "weight.n_best",
+        "weight.count_sum", "groups_sha256")
 
 
 def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

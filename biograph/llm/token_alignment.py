@@ -17,8 +17,9 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,16 +29,15 @@ from biograph.llm.vocabulary import default_file, read_tokenizer, token_ids
 CHARACTERS_AT_ONCE = 1 << 20
 # Stretches of text whose tokens a worker remembers before it starts afresh;
 # longer ones than this many characters are not kept.
-REMEMBERED, LONGEST_REMEMBERED = 500_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 40
 # Neither side has a token across a single space before other text than white
 # space, nor does such a token depend on what comes before: these stretches can
 # be encoded apart.
 STRETCH = re.compile(r" [^ ]*(?: (?!\S)[^ ]*|(?<= ) [^ ]*)*")
 
 SPACE = "\u2581"  # stands for a space in pieces
-ALIGNMENT = ("struct<a_ids: array<int>, b_ids: array<int>, "
-             "overlaps: array<struct<a: int, b: int, end_together: boolean>>, "
-             "groups: array<struct<a: array<int>, b: array<int>>>>")
+ALIGNMENT = ("struct<n_a: bigint, n_b: bigint, groups: string, end_a: array<int>, end_b: array<int>, "
+             "overlap_a: array<int>, overlap_b: array<int>>")
 
 
 class TokenPairs:
@@ -126,7 +126,11 @@ def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
 
 
-def align(texts: list[str | None], tokenizers: TokenPairs) -> pa.StructArray:
+def _joined(ids: np.ndarray, ends: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(_lists(pa.array(ids).cast(pa.string()), ends), separator)
+
+
+def align(texts: list[str | None], tokenizers: TokenPairs, with_overlaps: bool = True) -> pa.StructArray:
     """One alignment for each text."""
     ids_a, ids_b = zip(*tokenizers.encode(texts))
     a, b = _spans(ids_a, tokenizers.a_sizes), _spans(ids_b, tokenizers.b_sizes)
@@ -134,91 +138,90 @@ def align(texts: list[str | None], tokenizers: TokenPairs) -> pa.StructArray:
     cuts = pairs[pairs["together"].to_numpy()]
 
     def per_text(docs: pd.Series) -> np.ndarray:
-        return np.cumsum(np.bincount(docs, minlength=len(texts)))
-
-    ends_a, ends_b = per_text(a["doc"]), per_text(b["doc"])
-    doc = pairs["doc"].to_numpy()
-    overlaps = pa.StructArray.from_arrays(
-        [pa.array(pairs["a"].to_numpy() - np.concatenate([[0], ends_a])[doc], pa.int32()),
-         pa.array(pairs["b"].to_numpy() - np.concatenate([[0], ends_b])[doc], pa.int32()),
-         pa.array(pairs["together"].to_numpy())], ["a", "b", "end_together"])
-    tokens_a, tokens_b = pa.array(a["id"].to_numpy()), pa.array(b["id"].to_numpy())
-    groups = pa.StructArray.from_arrays([_lists(tokens_a, cuts["a"].to_numpy() + 1),
-                                         _lists(tokens_b, cuts["b"].to_numpy() + 1)], ["a", "b"])
+        return np.bincount(docs, minlength=len(texts))
+
+    n_a, n_b = per_text(a["doc"]), per_text(b["doc"])
+    cut_a, cut_b, ends = cuts["a"].to_numpy(), cuts["b"].to_numpy(), np.cumsum(per_text(cuts["doc"]))
+    groups = pc.binary_join_element_wise(_joined(a["id"].to_numpy(), cut_a + 1, ","),
+                                         _joined(b["id"].to_numpy(), cut_b + 1, ","), "|")
+    if with_overlaps:
+        doc, to = pairs["doc"].to_numpy(), np.cumsum(per_text(pairs["doc"]))
+        overlaps = [_lists(pa.array(pairs[side].to_numpy() - (np.cumsum(n) - n)[doc], pa.int32()), to)
+                    for side, n in (("a", n_a), ("b", n_b))]
+    else:
+        overlaps = [pa.nulls(len(texts), pa.list_(pa.int32()))] * 2
     return pa.StructArray.from_arrays(
-        [_lists(tokens_a, ends_a), _lists(tokens_b, ends_b), _lists(overlaps, per_text(pairs["doc"])),
-         _lists(groups, per_text(cuts["doc"]))], ["a_ids", "b_ids", "overlaps", "groups"])
+        [pa.array(n_a), pa.array(n_b), pc.binary_join(_lists(groups, ends), ";"),
+         _lists(pa.array(a["id"].to_numpy()[cut_a]), ends), _lists(pa.array(b["id"].to_numpy()[cut_b]), ends),
+         *overlaps], ["n_a", "n_b", "groups", "end_a", "end_b", "overlap_a", "overlap_b"])
 
 
-def align_tokens(documents: DataFrame, text: str = "text", into: str = "alignment",
+def align_tokens(documents: DataFrame, text: str = "text", into: str = "alignment", with_overlaps: bool = True,
                  byte_file: str | None = None, piece_file: str | None = None) -> DataFrame:
-    """``documents`` with the column ``into``: how the tokens of a byte-level BPE
-    (a) and those of a sentencepiece model (b) cover each text, after a space.
+    """``documents`` with the column ``into`` in place of the text: how the tokens
+    of a byte-level BPE (a) and those of a sentencepiece model (b) cover the text
+    after a space.
 
-    It has the ids of both sides, all pairs of overlapping tokens by position,
-    and the groups: the shortest runs of tokens on both sides for the same bytes.
+    ``n_a`` and ``n_b`` count the tokens.  ``groups`` are the shortest runs of
+    tokens on both sides for the same bytes, as ids: ``a1,a2|b1;a3|b2,b3``.
+    ``end_a`` and ``end_b`` are the ids of the pairs of tokens that end at the
+    same byte, one for each group.  ``overlap_a`` and ``overlap_b`` are the pairs
+    of all overlapping tokens by their positions, from 0; null if not asked for.
 
     Null and empty texts, and texts that either side's tokens don't give back
     byte by byte, have no tokens; repeated rows are aligned each on their own; a
     column named ``into`` is replaced."""
     byte_file = byte_file or default_file("byte_bpe_50k.json")
     piece_file = piece_file or default_file("piece_bpe_32k.model")
-    rows = documents.drop(into)
-    schema = T.StructType([*rows.schema.fields, T.StructField(into, T.DataType.fromDDL(ALIGNMENT))])
-    column = rows.columns.index(text)
+    others = [c for c in documents.columns if c not in (text, into)]
+    rows = documents.select(text, *others)
+    schema = T.StructType([*rows.schema.fields[1:], T.StructField(into, T.DataType.fromDDL(ALIGNMENT))])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(byte_file, piece_file)
         for batch in batches:
             texts, start, size = [], 0, 0
-            for value in batch.column(column):
+            for value in batch.column(0):
                 texts.append(value.as_py())
                 size += len(texts[-1] or "")
                 if size >= CHARACTERS_AT_ONCE or start + len(texts) == batch.num_rows:
-                    part = batch.slice(start, len(texts))
-                    yield pa.RecordBatch.from_arrays([*part.columns, align(texts, tokenizers)], schema.names)
+                    kept = batch.slice(start, len(texts)).columns[1:]
+                    yield pa.RecordBatch.from_arrays([*kept, align(texts, tokenizers, with_overlaps)],
+                                                     schema.names)
                     texts, start, size = [], start + len(texts), 0
 
     return rows.mapInArrow(aligned, schema)
 
 
-def linked_ids(alignment: str) -> Column:
-    """The ids (a, b) of all pairs of tokens that end at the same byte.  Each
-    group ends with one such pair."""
-    return F.transform(f"{alignment}.groups", lambda g: F.struct(
-        F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b")))
-
-
-def weigh_links(documents: DataFrame, links: str = "links", into: str = "weight") -> DataFrame:
-    """``documents`` with the column ``into``: (n_best, count_sum) of the array
-    ``links`` of token pairs (a, b).
+def weigh_pairs(documents: DataFrame, a: str = "end_a", b: str = "end_b", into: str = "weight") -> DataFrame:
+    """``documents`` with the column ``into``: (n_best, count_sum) of the pairs of
+    ids that the arrays ``a`` and ``b`` hold, position by position.
 
-    A pair counts as often as it stands in all rows' links.  ``count_sum`` adds
-    up the counts of a row's links; ``n_best`` is the number of those whose count
-    no other pair with the same b exceeds.  Rows without links have zeros.
+    A pair counts as often as it stands in all rows.  ``count_sum`` adds up the
+    counts of a row's pairs; ``n_best`` is the number of those whose count no
+    other pair with the same id in ``b`` exceeds.  Rows without pairs have zeros.
 
     All workers get the counts of all pairs.  Of two tokens that end at the same
     byte one ends with the other, so the two vocabularies fix how many such pairs
     there can be: some hundred thousand, however many documents there are."""
-    pairs = documents.select(F.explode(links).alias("p")).groupBy("p.a", "p.b").count()
-    table = pairs.toArrow().to_pandas().sort_values(["a", "b"])
+    table = documents.select(F.explode(F.arrays_zip(F.col(a).alias("a"), F.col(b).alias("b"))).alias("p")) \
+        .groupBy("p.a", "p.b").count().toArrow().to_pandas().sort_values(["a", "b"])
     keys = _pair_keys(table["a"].to_numpy(), table["b"].to_numpy())
     counts = table["count"].to_numpy()
     best = (table["count"] == table.groupby("b")["count"].transform("max")).to_numpy()
     kind = pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())])
 
     @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
-    def weights(rows: pa.Array) -> pa.Array:
-        flat = rows.flatten()
-        at = np.searchsorted(keys, _pair_keys(*(flat.field(f).to_numpy() for f in ("a", "b"))))
-        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+    def weights(a: pa.Array, b: pa.Array) -> pa.Array:
+        at = np.searchsorted(keys, _pair_keys(a.flatten().to_numpy(), b.flatten().to_numpy()))
+        ends = np.concatenate([[0], np.cumsum(a.value_lengths().fill_null(0).to_numpy())])
 
         def sums(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.concatenate([[0], ends])])
+            return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends])
 
         return pa.StructArray.from_arrays([sums(best[at]), sums(counts[at])], fields=list(kind))
 
-    return documents.withColumn(into, weights(links))
+    return documents.withColumn(into, weights(a, b))
 
 
 def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:

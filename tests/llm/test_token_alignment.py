@@ -54,12 +54,16 @@ def test_overlaps_and_groups(spark):
     got = {r.doc_id: r.alignment for r in align_tokens(df).collect()}
     assert len(got) == len(TEXTS) and align_tokens(df.limit(0)).count() == 0
     for (i, text, _), (a, b) in zip(rows, plain_alignments()):
-        assert (got[i].a_ids, got[i].b_ids) == ([t[0] for t in a], [t[0] for t in b]), text
+        ids = [[], []]
+        for group in got[i].groups.split(";") if got[i].groups else []:
+            for side, part in zip(ids, group.split("|")):
+                side += map(int, part.split(","))
+        assert ids == [[t[0] for t in a], [t[0] for t in b]], text
         if len(a) < 2000:
-            overlaps = [(m, n, x[2] == y[2]) for m, x in enumerate(a) for n, y in enumerate(b)
+            overlaps = [(m, n) for m, x in enumerate(a) for n, y in enumerate(b)
                         if x[1] < y[2] and y[1] < x[2]]
-            assert list(map(tuple, got[i].overlaps)) == overlaps
-    assert sum(bool(g.a_ids) for g in got.values()) > 300
+            assert list(zip(got[i].overlap_a, got[i].overlap_b)) == overlaps
+    assert sum(bool(g.groups) for g in got.values()) > 300
 
 
 def test_digests_and_counts_of_a_folder(spark, tmp_path, monkeypatch):
