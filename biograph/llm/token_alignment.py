@@ -26,10 +26,12 @@ from pyspark.sql import types as T
 from biograph.llm.vocabulary import default_file, read_tokenizer, token_ids
 
 # Texts are aligned together until they have so many characters.
-CHARACTERS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 19
+# Rows whose pairs are looked up together.
+ROWS_AT_ONCE = 256
 # Stretches of text whose tokens a worker remembers before it starts afresh;
 # longer ones than this many characters are not kept.
-REMEMBERED, LONGEST_REMEMBERED = 250_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 40
 # Neither side has a token across a single space before other text than white
 # space, nor does such a token depend on what comes before: these stretches can
 # be encoded apart.
@@ -211,15 +213,17 @@ def weigh_pairs(documents: DataFrame, a: str = "end_a", b: str = "end_b", into:
     best = (table["count"] == table.groupby("b")["count"].transform("max")).to_numpy()
     kind = pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())])
 
-    @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
-    def weights(a: pa.Array, b: pa.Array) -> pa.Array:
+    def sums(a: pa.Array, b: pa.Array) -> pa.Array:
         at = np.searchsorted(keys, _pair_keys(a.flatten().to_numpy(), b.flatten().to_numpy()))
         ends = np.concatenate([[0], np.cumsum(a.value_lengths().fill_null(0).to_numpy())])
+        return pa.StructArray.from_arrays(
+            [np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[ends]) for values in (best, counts)],
+            fields=list(kind))
 
-        def sums(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends])
-
-        return pa.StructArray.from_arrays([sums(best[at]), sums(counts[at])], fields=list(kind))
+    @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
+    def weights(a: pa.Array, b: pa.Array) -> pa.Array:
+        parts = [sums(a.slice(at, ROWS_AT_ONCE), b.slice(at, ROWS_AT_ONCE)) for at in range(0, len(a), ROWS_AT_ONCE)]
+        return pa.chunked_array(parts, kind).combine_chunks()
 
     return documents.withColumn(into, weights(a, b))
 
