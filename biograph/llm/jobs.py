@@ -134,10 +134,11 @@ def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in secrets.BY_LOOKS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BY_LOOKS))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, secrets.BY_LOOKS), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed("secrets").alias("spans"))
 
 

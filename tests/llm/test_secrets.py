@@ -2,11 +2,13 @@
 encodings are built from small numbers and zeros."""
 
 import base64
+import hashlib
 import json
 import re
 
 import pytest
 
+from biograph.llm import jobs
 from biograph.llm.secrets import find_secrets, secret_spans
 
 
@@ -106,3 +108,16 @@ def test_spans_by_looks_equal_their_plain_patterns(spark):
         assert [(s.start, s.kind, s.end) for s in r.secrets if s.kind in BASE] == expected
         assert r.kind == "kept"
     assert find_secrets(df.limit(0)).count() == 0
+
+
+def test_digests_of_a_folder(spark, tmp_path):
+    key = b64(NAMED)
+    texts = [None, "plain", f"secret: abcdefgh {'0a' * 16}", f"é {key} AKIA{'7' * 12}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    key_end = 2 + len(key)
+    expected = [(0, 0, 0, "", ""), (0, 0, 0, "", ""), (1, 0, 1, *["assign:0:16,hex:17:49"] * 2),
+                (0, 1, 0, f"access:{key_end + 1}:{key_end + 17}",
+                 f"private_key:2:{key_end},access:{key_end + 1}:{key_end + 17}")]
+    rows = jobs.find_document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        (*counts, hashlib.sha256(base.encode()).hexdigest(), spans) for *counts, base, spans in expected]
