@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograph.operators.joins import join_unique
 from biograph.session import cut_lineage
 
 
@@ -39,7 +40,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
                                                           F.col("u").alias("v")))
     low = sym.groupBy("u").agg(F.min("v").alias("m"))
     low = low.select("u", F.least("u", "m").alias("m"))
-    out = sym.join(low, "u").where(F.col("v") > F.col("u"))
+    out = join_unique(sym, low, "u").where(F.col("v") > F.col("u"))
     return out.select(F.col("v").alias("u"), F.col("m").alias("v")) \
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
@@ -47,7 +48,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 def _small_star(pairs: DataFrame) -> DataFrame:
     # pairs are (u, v) with v < u: each node with its smaller neighbours
     low = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    moved = pairs.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    moved = join_unique(pairs, low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     hub = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     out = moved.unionByName(hub).where(F.col("a") != F.col("b"))
     return out.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biograph.operators.joins import join_unique
 from biograph.operators.lines import distinct_lines
 from biograph.operators.nodes import GRAPH_NODES_CTE, latest_nodes, node_ids
 
@@ -29,7 +30,7 @@ def keep_known_endpoints(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose source and target both equal an id in ``ids`` exactly."""
     src = ids.select(F.col("id").alias("source"))
     dst = ids.select(F.col("id").alias("target"))
-    return rows.join(src, "source", "left_semi").join(dst, "target", "left_semi")
+    return join_unique(join_unique(rows, src, "source", "left_semi"), dst, "target", "left_semi")
 
 
 def graph_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def late_valid_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     first = nodes.groupBy("id").agg(F.min(delivery).alias("r"))
     rows = usable_edges(edges).groupBy(*TRIPLE).agg(
         F.min(delivery).alias("delivered_round"), F.max(delivery).alias("_last"))
-    placed = rows.join(first.select(F.col("id").alias("source"), F.col("r").alias("_rs")), "source") \
-        .join(first.select(F.col("id").alias("target"), F.col("r").alias("_rt")), "target") \
+    placed = join_unique(rows, first.select(F.col("id").alias("source"), F.col("r").alias("_rs")), "source")
+    placed = join_unique(placed, first.select(F.col("id").alias("target"), F.col("r").alias("_rt")), "target") \
         .withColumn("ready_round", F.greatest("_rs", "_rt"))
     return placed.where(F.col("_last") < F.col("ready_round")) \
         .select(*TRIPLE, "delivered_round", "ready_round")
@@ -64,11 +65,10 @@ def quarantine_bad_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edge lines the graph load rejects, with the first reason that applies."""
     ids = node_ids(nodes)
     lines = distinct_lines(edges.select("file_id", "line_no", *TRIPLE))
-    flagged = lines.join(
-        ids.select(F.col("id").alias("source"), F.lit(True).alias("_src_ok")), "source", "left"
-    ).join(
-        ids.select(F.col("id").alias("target"), F.lit(True).alias("_dst_ok")), "target", "left"
-    )
+    flagged = join_unique(
+        lines, ids.select(F.col("id").alias("source"), F.lit(True).alias("_src_ok")), "source", "left")
+    flagged = join_unique(
+        flagged, ids.select(F.col("id").alias("target"), F.lit(True).alias("_dst_ok")), "target", "left")
     reason = (
         F.when(F.col("metaedge").isNull() | F.col("target").isNull(), F.lit("missing_field"))
         .when(F.col("metaedge") == "", F.lit("empty_code"))
@@ -97,13 +97,11 @@ def metaedge_endpoint_check(graph_edge_table: DataFrame, nodes: DataFrame,
         F.col("code").alias("metaedge"), F.col("source_kind").alias("_want_src"),
         F.col("target_kind").alias("_want_dst"), F.lit(True).alias("_known"),
     ))
-    joined = (
-        graph_edge_table.join(vocab, "metaedge", "left")
-        .join(kinds.select(F.col("id").alias("source"), F.col("kind").alias("_src_kind")),
-              "source", "left")
-        .join(kinds.select(F.col("id").alias("target"), F.col("kind").alias("_dst_kind")),
-              "target", "left")
-    )
+    joined = join_unique(
+        graph_edge_table.join(vocab, "metaedge", "left"),
+        kinds.select(F.col("id").alias("source"), F.col("kind").alias("_src_kind")), "source", "left")
+    joined = join_unique(
+        joined, kinds.select(F.col("id").alias("target"), F.col("kind").alias("_dst_kind")), "target", "left")
     src_kind = F.coalesce(F.col("_src_kind"), F.lit(""))
     dst_kind = F.coalesce(F.col("_dst_kind"), F.lit(""))
     problem = (

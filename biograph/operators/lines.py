@@ -54,13 +54,13 @@ def tag_edges(edges: DataFrame, prefix: str = COMPOUND_PREFIX) -> DataFrame:
     return tagged.where(F.col("tag").isNotNull()).distinct()
 
 
-def orient_edges(edges: DataFrame, dedupe: bool = True) -> DataFrame:
+def orient_edges(edges: DataFrame, *more: str, dedupe: bool = True) -> DataFrame:
     """Profile edge lines keyed on their disease end.
 
     For treating and palliating edges the disease is the target, for the
     others (localizes, disease-gene codes) the source.  Kinds are not checked.
     ``dedupe=False`` skips the per-line de-duplication for callers that
-    aggregate anyway.
+    aggregate anyway.  Other columns are kept if named.
     """
     picked = edges.where(F.col("target").isNotNull() & F.col("metaedge").isin(*PROFILE_CODES))
     is_drug = F.col("metaedge").isin(*DRUG_CODES)
@@ -70,6 +70,7 @@ def orient_edges(edges: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(is_drug, F.col("target")).otherwise(F.col("source")).alias("anchor"),
         F.when(is_drug, F.col("source")).otherwise(F.col("target")).alias("neighbor"),
         F.col("metaedge").alias("relation"),
+        *more,
     )
     return distinct_lines(oriented) if dedupe else oriented
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biograph.functions import join_names
+from biograph.operators.joins import join_unique
 from biograph.operators.lines import orient_edges
 from biograph.operators.nodes import node_names
 from biograph.schema import (
@@ -40,7 +41,7 @@ def attach_neighbors(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Oriented profile edge lines with the neighbour's current name; lines
     whose neighbour is not a node id are dropped."""
     names = node_names(nodes).select(F.col("id").alias("neighbor"), "name")
-    joined = orient_edges(edges).join(names, "neighbor")
+    joined = join_unique(orient_edges(edges), names, "neighbor")
     return joined.select("file_id", "line_no", "anchor", "neighbor", "name", "relation")
 
 
@@ -76,7 +77,7 @@ def _entries(first: DataFrame, names: DataFrame, anchors: DataFrame, key: str) -
     """Entries of first-seen neighbours whose anchor is in ``anchors`` and whose
     neighbour is a node id, carrying the neighbour's name."""
     kept = first.join(anchors.select(F.col(key).alias("anchor")), "anchor", "left_semi")
-    return kept.join(names.select(F.col("id").alias("neighbor"), "name"), "neighbor").select(
+    return join_unique(kept, names.select(F.col("id").alias("neighbor"), "name"), "neighbor").select(
         "anchor", "neighbor", "name", "relation", "_pos")
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from biograph.operators import algorithms as alg
 from biograph.operators import degrees as deg
+from biograph.operators import density
 from biograph.operators import edges as edg
+from biograph.operators import enrichment as enr
 from biograph.operators import lines as lin
 from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
+from biograph.operators import profile_history as hist
 from biograph.operators import profiles as prof
 from biograph.operators import signatures as sig
 from biograph.operators import similarity as sim
@@ -375,6 +378,14 @@ def requested_disease_counts(spark, data_dir):
                                          profile_store(spark, data_dir).profiles())
 
 
+def profile_changes(spark, data_dir):
+    return hist.profile_changes(_nodes(spark, data_dir), _edges(spark, data_dir))
+
+
+def disease_gene_enrichment(spark, data_dir):
+    return enr.disease_gene_enrichment(*_graph(spark, data_dir))
+
+
 def compound_profiles(spark, data_dir):
     return prof.compound_profiles(_nodes(spark, data_dir), _edges(spark, data_dir))
 
@@ -436,6 +447,14 @@ def pagerank(spark, data_dir):
     return alg.pagerank(gn, ge)
 
 
+def clustering_coefficients(spark, data_dir):
+    return density.clustering_coefficients(*_graph(spark, data_dir))
+
+
+def core_numbers(spark, data_dir):
+    return density.core_numbers(*_graph(spark, data_dir))
+
+
 def treats_path_features(spark, data_dir):
     gn, ge = _graph(spark, data_dir)
     return lp.path_features(gn, ge)

@@ -1,11 +1,13 @@
 """Pairs of (job, reference SQL) for every query whose rows SQL can state."""
 
 from biograph.operators import degrees as deg
+from biograph.operators import density
 from biograph.operators import edges as edg
 from biograph.operators import lines as lin
 from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
+from biograph.operators import profile_history as hist
 from biograph.operators import profiles as prof
 from biograph.operators import signatures as sig
 from biograph.plans import jobs
@@ -70,8 +72,10 @@ QUERIES = {
     "answer_profile_requests": (jobs.answer_profile_requests, prof.ANSWER_PROFILE_REQUESTS_SQL),
     "requested_disease_counts": (jobs.requested_disease_counts,
                                  prof.REQUESTED_DISEASE_COUNTS_SQL),
+    "profile_changes": (jobs.profile_changes, hist.PROFILE_CHANGES_SQL),
     "compound_profiles": (jobs.compound_profiles, prof.COMPOUND_PROFILES_SQL),
     "compound_similarity": (jobs.compound_similarity, jobs.COMPOUND_SIMILARITY_SQL),
     "disease_similarity": (jobs.disease_similarity, jobs.DISEASE_SIMILARITY_SQL),
+    "clustering_coefficients": (jobs.clustering_coefficients, density.CLUSTERING_COEFFICIENTS_SQL),
     "treats_path_features": (jobs.treats_path_features, lp.TREATS_PATH_FEATURES_SQL),
 }
