@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from biograph.functions import join_names
 from biograph.operators.joins import join_unique
 from biograph.operators.lines import orient_edges
-from biograph.operators.nodes import node_names
+from biograph.operators.nodes import latest_nodes, node_names
 from biograph.schema import (
     ANATOMY_ENTRY,
     DISEASE_GENE_CODES,
@@ -149,19 +149,25 @@ def answer_profile_requests(requests: DataFrame, summaries: DataFrame) -> DataFr
     return joined.select("request_id", "disease_id", "name", "drugs", "genes", "anatomies")
 
 
-def requested_disease_counts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Requests per (disease_id, ask), with whether the id has a profile."""
+def requested_disease_counts(requests: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Requests per (disease_id, ask), with whether the id is a disease's."""
     counts = requests.where(F.col("disease_id").isNotNull()).groupBy("disease_id", "ask").agg(
         F.count(F.lit(1)).alias("requests"))
-    known = profiles.select("disease_id", F.lit(True).alias("_known")).distinct()
+    known = latest_nodes(nodes).where(F.col("kind") == "Disease").select(
+        F.col("id").alias("disease_id"), F.lit(True).alias("_known"))
     out = counts.join(known, "disease_id", "left")
     return out.select("disease_id", "ask", "requests",
                       F.coalesce("_known", F.lit(False)).alias("known"))
 
 
+def candidate_requests(requests: DataFrame) -> DataFrame:
+    """The requests that ask for a disease's candidates."""
+    return requests.where((F.col("ask") == "candidates") & F.col("disease_id").isNotNull())
+
+
 def answer_candidate_requests(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each 'candidates' request joined to its disease's ranked candidates."""
-    asks = requests.where((F.col("ask") == "candidates") & F.col("disease_id").isNotNull())
+    asks = candidate_requests(requests)
     joined = asks.select("request_id", "disease_id").join(candidates, "disease_id")
     return joined.select("request_id", "disease_id", "compound_id", "compound_name", "rank")
 

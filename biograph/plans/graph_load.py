@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from biograph.functions import graph_label, null_as_empty
 from biograph.operators.edges import TRIPLE, graph_edges, usable_edges
 from biograph.operators.nodes import graph_nodes, node_ids
-from biograph.sources.store import list_names, new_version_id, path_exists, read_text, write_text
+from biograph.sources.store import (VersionedTable, list_names, new_version_id, path_exists, read_text,
+                                   write_text)
 from biograph.sources.tsv import (EDGE_FIELDS, NODE_FIELDS, header_rejections, read_lines,
                                   scan_edges_tsv, scan_nodes_tsv)
 
@@ -205,6 +206,19 @@ class IncrementalGraphStore:
             return self.spark.createDataFrame([], EDGE_DELTA_SCHEMA)
         return deltas
 
+    def store_recovered(self, recovered: DataFrame) -> DataFrame:
+        """Store edges that no round took in, in place of those recovered before,
+        and return them as stored."""
+        table = VersionedTable(self.spark, f"{self.root}/recovered")
+        table.write(recovered)
+        return table.read()
+
+    def all_edges(self) -> DataFrame:
+        """The edges of all rounds and the recovered ones."""
+        recovered = VersionedTable(self.spark, f"{self.root}/recovered").read()
+        edges = self.edges().select(*TRIPLE)
+        return edges if recovered is None else edges.unionByName(recovered.select(*TRIPLE)).distinct()
+
     def apply_round(self, r: int, nodes: DataFrame, edges: DataFrame) -> bool:
         """Apply round ``r`` from the delivered tables; False when already applied."""
         marker = f"{self.root}/_rounds/{r:012d}"

@@ -21,6 +21,7 @@ from biograph.operators import profile_history as hist
 from biograph.operators import profiles as prof
 from biograph.operators import signatures as sig
 from biograph.operators import similarity as sim
+from biograph.operators.id_repairs import unknown_id_repairs as unknown_ids
 from biograph.plans.graph_load import (
     GraphStore,
     IncrementalGraphStore,
@@ -30,7 +31,7 @@ from biograph.plans.graph_load import (
 )
 from biograph.plans.profile_store import ProfileStore
 from biograph.session import cut_lineage, store_for
-from biograph.sources import export
+from biograph.sources import export, graph_export
 from biograph.sources import tsv
 from biograph.sources.store import VersionedTable, file_states
 from biograph.sources.tables import read_table
@@ -182,14 +183,23 @@ def incremental_graph_load(spark, data_dir):
 
 
 def replay_rejected_edges(spark, data_dir):
-    """Edges that the load round by round dropped because a node came later; the
-    stored table that results holds them and that load's own edges."""
+    """Edges that the load round by round dropped because a node came later; they
+    are stored beside that load's own edges."""
     nodes, edges = _nodes(spark, data_dir), _edges(spark, data_dir)
-    recovered = cut_lineage(edg.late_valid_edges(edges, nodes))
-    loaded = incremental_graph_load(spark, data_dir).select(*edg.TRIPLE)
-    VersionedTable(spark, _store(spark, data_dir, "replayed-edges")).write(
-        loaded.unionByName(recovered.select(*edg.TRIPLE)).distinct())
-    return recovered
+    store = IncrementalGraphStore(spark, _store(spark, data_dir, "incremental"))
+    store.apply_pending(nodes, edges)
+    return store.store_recovered(edg.late_valid_edges(edges, nodes))
+
+
+def unknown_id_repairs(spark, data_dir):
+    return unknown_ids(_nodes(spark, data_dir), _edges(spark, data_dir),
+                       read_table(spark, data_dir, "lookup_requests"))
+
+
+def graph_tsv_export(spark, data_dir):
+    lines = graph_export.graph_lines(*_graph(spark, data_dir))
+    graph_export.write_graph_lines(spark, lines, _store(spark, data_dir, "graph-tsv"))
+    return lines
 
 
 def metaedge_endpoint_check(spark, data_dir):
@@ -337,7 +347,8 @@ def candidate_report_export(spark, data_dir):
 def answer_candidate_requests(spark, data_dir):
     gn, ge = _graph(spark, data_dir)
     requests = read_table(spark, data_dir, "lookup_requests")
-    return prof.answer_candidate_requests(requests, pth.repurposing_candidates(gn, ge))
+    asked = prof.candidate_requests(requests).select("disease_id")
+    return prof.answer_candidate_requests(requests, pth.repurposing_candidates(gn, ge, asked))
 
 
 # -- profiles -----------------------------------------------------------------
@@ -375,7 +386,7 @@ def answer_profile_requests(spark, data_dir):
 
 def requested_disease_counts(spark, data_dir):
     return prof.requested_disease_counts(read_table(spark, data_dir, "lookup_requests"),
-                                         profile_store(spark, data_dir).profiles())
+                                         _nodes(spark, data_dir))
 
 
 def profile_changes(spark, data_dir):

@@ -3,6 +3,7 @@
 from biograph.operators import degrees as deg
 from biograph.operators import density
 from biograph.operators import edges as edg
+from biograph.operators import id_repairs
 from biograph.operators import lines as lin
 from biograph.operators import link_prediction as lp
 from biograph.operators import nodes as nod
@@ -11,7 +12,7 @@ from biograph.operators import profile_history as hist
 from biograph.operators import profiles as prof
 from biograph.operators import signatures as sig
 from biograph.plans import jobs
-from biograph.sources import export, tsv
+from biograph.sources import export, graph_export, tsv
 
 QUERIES = {
     "scan_edges_strict": (jobs.scan_edges_strict, tsv.SCAN_EDGES_STRICT_SQL),
@@ -55,6 +56,8 @@ QUERIES = {
                                   pth.ANSWER_CANDIDATE_REQUESTS_SQL),
     "signature_reversal": (jobs.signature_reversal, sig.SIGNATURE_REVERSAL_SQL),
     "candidate_report_export": (jobs.candidate_report_export, export.CANDIDATE_REPORT_SQL),
+    "graph_tsv_export": (jobs.graph_tsv_export, graph_export.GRAPH_TSV_EXPORT_SQL),
+    "unknown_id_repairs": (jobs.unknown_id_repairs, id_repairs.UNKNOWN_ID_REPAIRS_SQL),
     "replay_rejected_edges": (jobs.replay_rejected_edges, edg.REPLAY_REJECTED_EDGES_SQL),
     "compound_degrees": (jobs.compound_degrees, deg.COMPOUND_DEGREES_SQL),
     "drugs_per_disease": (jobs.drugs_per_disease, deg.DRUGS_PER_DISEASE_SQL),

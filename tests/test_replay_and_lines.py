@@ -2,6 +2,7 @@
 
 from biograph.operators.edges import TRIPLE
 from biograph.plans import jobs
+from biograph.plans.graph_load import IncrementalGraphStore
 from biograph.sources.export import candidate_lines, write_candidate_lines
 from biograph.sources.store import VersionedTable
 
@@ -29,10 +30,13 @@ def test_replay_completes_the_graph_and_repeats_without_change(spark, data_root)
     recovered = jobs.replay_rejected_edges(spark, folder)
     assert recovered.count() > 0
     assert recovered.where("ready_round <= delivered_round").count() == 0
-    table = VersionedTable(spark, jobs._store(spark, folder, "replayed-edges"))
+    store = IncrementalGraphStore(spark, jobs._store(spark, folder, "incremental"))
     whole = jobs.load_graph(spark, folder).select(*TRIPLE)
-    first = table.read()
-    assert first.exceptAll(whole).count() == whole.exceptAll(first).count() == 0
-    jobs.replay_rejected_edges(spark, folder)
-    assert len(table.versions()) > 1
-    assert table.read().exceptAll(first).count() == first.exceptAll(table.read()).count() == 0
+
+    def is_whole():
+        edges = store.all_edges()
+        return edges.exceptAll(whole).count() == whole.exceptAll(edges).count() == 0
+
+    assert is_whole() and recovered.join(store.edges(), TRIPLE, "left_semi").count() == 0
+    again = jobs.replay_rejected_edges(spark, folder)
+    assert is_whole() and again.count() == recovered.count()

@@ -26,10 +26,19 @@ def lines(spark):
     return spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")
 
 
-def csv_expected(fields=("id", "name", "kind"), required=("id",)):
+# Made-up edge files: reordered, repeated and incomplete headers.
+EDGE_FILES = {
+    1: ["source\tmetaedge\ttarget", "a\tx\tb", "a\tx", "a", "", "\t\t", 'a\t"x\t""y"\tb\tmore', "source\tmetaedge\ttarget"],
+    2: ["target\tnote\tsource\tmetaedge", "b\tsome note\ta\tx", 'b\t"n"\t"a b"\tx\r', "b\tn\ta"],
+    3: ["source\ttarget", "a\tb"],
+    4: ['"metaedge"\tsource\ttarget\r', " x \ta\tb\r"],
+}
+
+
+def csv_expected(fields=("id", "name", "kind"), required=("id",), files=FILES):
     """Each line parsed on its own by the csv module, bound by line 1's names."""
     out = []
-    for f, ls in FILES.items():
+    for f, ls in files.items():
         clean = [ln[:-1] if ln.endswith("\r") else ln for ln in ls]
         parsed = [next(csv.reader([ln], delimiter="\t"), []) for ln in clean]
         header = parsed[0]
@@ -48,6 +57,16 @@ def test_header_dialect_matches_csv_module(lines):
     assert got == csv_expected()
 
 
+def test_edge_headers_match_csv_module(spark):
+    rows = [(f, i + 1, line) for f, ls in EDGE_FILES.items() for i, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")
+    names = ("source", "metaedge", "target")
+    got = sorted(tuple(r) for r in tsv.scan_edges_tsv(lines).select("file_id", "line_no", *names).collect())
+    assert got == csv_expected(names, names, EDGE_FILES) and {r[0] for r in got} == {1, 2, 4}
+    rejected = tsv.header_rejections(lines, tsv.EDGE_FIELDS, tsv.EDGE_FIELDS).collect()
+    assert [(r.file_id, r.missing) for r in rejected] == [(3, ["metaedge"])]
+
+
 def test_header_without_id_is_rejected(lines):
     rejected = tsv.header_rejections(lines, tsv.NODE_FIELDS, ("id",)).collect()
     assert [(r.file_id, r.missing) for r in rejected] == [(4, ["id"])]
