@@ -29,6 +29,15 @@ def _gnu(title: str, version: str, date: str) -> tuple[str, ...]:
     )
 
 
+def _any_gnu(title: str) -> tuple[str, ...]:
+    """Notices that name a GNU licence, but no version of it."""
+    return (
+        f"Licensed under the GNU {title}.",
+        f"""This program is free software: you can redistribute it and/or modify it under the terms of
+        the GNU {title} as published by the Free Software Foundation.""",
+    )
+
+
 LICENSE_TEXTS: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
@@ -113,6 +122,10 @@ LICENSE_TEXTS: dict[str, tuple[str, ...]] = {
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
     ),
+    "Apache": ("Licensed under the Apache License.",),
+    "GPL": _any_gnu("General Public License"),
+    "LGPL": _any_gnu("Lesser General Public License"),
+    "AGPL": _any_gnu("Affero General Public License"),
     "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
     "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
     "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
@@ -148,6 +161,7 @@ LICENSE_TEXTS: dict[str, tuple[str, ...]] = {
     "OFL-1.1": (
         "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
     ),
+    "Artistic": ("Licensed under the Artistic License.",),
     "Artistic-2.0": (
         "Licensed under the Artistic License 2.0.",
     ),

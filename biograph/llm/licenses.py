@@ -3,9 +3,10 @@
 Text is normalised to lower-case words.  A stretch of a document matches a
 licence template if the Dice coefficient of their word bigrams, repeats
 included, reaches a threshold.  Stretches are as long as the template, and
-start at any bigram that the two share.  Two texts can only reach the threshold
-if their sizes are close, and if enough of the template's bigrams occur in the
-document at all; templates that fail these bounds are passed over."""
+start at any bigram that the two share; past the end of the document nothing
+matches, so a notice is judged alike wherever it stands.  A template that names
+a version only matches where that version is named.  Templates of which too few
+bigrams occur in the document at all are passed over."""
 
 from __future__ import annotations
 
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 from biograph.llm.license_texts import LICENSE_TEXTS
 
 WORD = re.compile(r"[^\W_]+")
+# "v2", "v. 2" and "version 2" are the same, in words that are a line each.
+VERSION = re.compile(r"\nv(?:ersion)?\n?(?=[0-9])")
 
 Bigram = tuple[str, str]
 
 
 def bigrams(text: str) -> list[Bigram]:
-    """The pairs of neighbouring words, in lower case."""
-    words = "\n".join(WORD.findall(text)).lower().split("\n")
+    """The pairs of neighbouring words, in lower case; "v2" counts as two."""
+    words = VERSION.sub("\nversion\n", "\n".join(WORD.findall(text)).lower()).split("\n")
     return list(zip(words, words[1:]))
 
 
@@ -46,6 +49,7 @@ class LicenseMatcher:
         self.threshold = threshold
         self.templates = [(name, bigrams(t)) for name, some in texts.items() for t in some]
         self.counts = [Counter(pairs) for _, pairs in self.templates]
+        self.versions = [[pair for pair in counts if pair[0] == "version"] for counts in self.counts]
         self.index: dict[Bigram, list[int]] = defaultdict(list)
         for number, counts in enumerate(self.counts):
             for pair in counts:
@@ -69,10 +73,9 @@ class LicenseMatcher:
                 overlap += inside[new] < need[new]
                 inside[new] += 1
                 end += 1
-            length = min(size, total - start)
-            dice = 2 * overlap / (size + length)
-            if dice >= self.threshold:
-                yield dice, start, start + length, number
+            dice = overlap / size  # both have this many bigrams
+            if dice >= self.threshold and all(inside[pair] for pair in self.versions[number]):
+                yield dice, start, min(start + size, total), number
             inside[pair] -= 1
             overlap -= inside[pair] < need[pair]
 
@@ -103,8 +106,7 @@ class LicenseMatcher:
         found: dict[int, list[tuple[float, int, int, int]]] = {}
         for number, some in hits.items():
             size = len(self.templates[number][1])
-            length = min(size, len(pairs))
-            if 2 * min(len(some), length) >= self.threshold * (size + length):
+            if len(some) >= self.threshold * size:
                 found[number] = list(self._best_stretches(number, some, len(pairs)))
         taken = bytearray(len(pairs) + 1)
         kept = []

@@ -9,7 +9,8 @@ from biograph.llm.licenses import LicenseMatcher, bigrams, find_licenses
 
 
 def dice(a, b):
-    return 2 * (Counter(a) & Counter(b)).total() / (len(a) + len(b))
+    """Of stretch ``a``, which the end of its text may have cut, and template ``b``."""
+    return 2 * (Counter(a) & Counter(b)).total() / (2 * len(b))
 
 
 def test_matches_reach_the_best_stretch():
@@ -70,3 +71,22 @@ def test_related_licences_get_their_own_names():
     }
     assert {name: [m[0] for m in matcher.find(f"Some words before. {text} And some after.")]
             for name, text in texts.items()} == {name: [name] for name in texts}
+
+
+def test_notices_get_the_same_name_anywhere():
+    matcher = LicenseMatcher(LICENSE_TEXTS, 0.8)
+    notices = {
+        "Licensed under the GNU General Public License v2": "GPL-2.0",
+        "Licensed under the GNU General Public License": "GPL",
+        "Licensed under the Artistic License": "Artistic",
+        "Licensed under the Apache License": "Apache",
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation""": "GPL",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation, in any version you like""": "GPL",
+    }
+    for notice, name in notices.items():
+        for text in (notice, f"{notice}. Some more words follow here.", f"Words before. {notice}",
+                     f"Words before. {notice}. Some more words follow here."):
+            assert [m[0] for m in matcher.find(text)] == [name], text
