@@ -12,6 +12,7 @@ from biograph.operators import algorithms as alg
 from biograph.operators import degrees as deg
 from biograph.operators import density
 from biograph.operators import edges as edg
+from biograph.operators import embeddings as emb
 from biograph.operators import enrichment as enr
 from biograph.operators import lines as lin
 from biograph.operators import link_prediction as lp
@@ -462,6 +463,10 @@ def clustering_coefficients(spark, data_dir):
     return density.clustering_coefficients(*_graph(spark, data_dir))
 
 
+def node_embeddings(spark, data_dir):
+    return emb.node_embeddings(*_graph(spark, data_dir))
+
+
 def core_numbers(spark, data_dir):
     return density.core_numbers(*_graph(spark, data_dir))
 
