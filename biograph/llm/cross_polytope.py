@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograph.llm.vector_search import (best, finite_vectors, in_chunks, matrix, search_in_blocks,
-                                        without_surplus_copies)
+from biograph.llm.vector_search import (best, finite_vectors, for_every_chunk, in_chunks, matrix,
+                                        search_in_blocks, without_surplus_copies)
 from biograph.session import cut_lineage
 
 ROWS_PER_CHUNK = 8192
@@ -54,19 +54,28 @@ def nearest_axes(rotated: np.ndarray, n: int) -> np.ndarray:
     return np.argpartition(-both, n - 1, axis=1)[:, :n]
 
 
-def _search(k: int, tables: int, probes: int):
-    def search(query_ids: np.ndarray, queries: np.ndarray,
-               chunk: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _ranked(query: np.ndarray, query_id: int, near: np.ndarray, ids: np.ndarray,
+            vectors: np.ndarray, k: int) -> tuple[int, np.ndarray, np.ndarray]:
+    scores = np.einsum("ij,j->i", vectors[near], query)
+    top = best(scores, ids[near], k)
+    return int(query_id), ids[near[top]], scores[top]
+
+
+def _probe(k: int, tables: int, probes: int, longest: float | None):
+    """Search the buckets of each query's nearest axes.  ``longest`` is the
+    largest squared length of any row, or None if all are about equally long."""
+    def search(queries: pa.Table, chunk: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         ids, vectors = chunk["id"].to_numpy(), matrix(chunk["vector"])
-        # One coordinate more makes all rows equally long, so that angles to a
-        # query order them like inner products.
-        squared = (vectors ** 2).sum(axis=1)
-        level = np.column_stack([vectors, np.sqrt(squared.max() - squared)]) \
-            if np.ptp(squared) > 1e-3 * squared.max() else vectors
-        asked = np.pad(queries, ((0, 0), (0, level.shape[1] - queries.shape[1])))
+        query_ids, asked = queries["id"].to_numpy(), matrix(queries["vector"])
+        level, turned = vectors, asked
+        if longest is not None:
+            # One coordinate more makes all rows equally long, so that angles to
+            # a query order them like inner products.
+            rest = np.maximum(0.0, longest - (vectors ** 2).sum(axis=1))
+            level, turned = np.column_stack([vectors, np.sqrt(rest)]), np.pad(asked, ((0, 0), (0, 1)))
         buckets = [nearest_axes(rotate(level, t), 1)[:, 0] for t in range(tables)]
-        for start in range(0, len(queries), QUERIES_AT_ONCE):
-            some = asked[start:start + QUERIES_AT_ONCE]
+        for start in range(0, len(asked), QUERIES_AT_ONCE):
+            some = turned[start:start + QUERIES_AT_ONCE]
             met = np.zeros((len(some), len(ids)), bool)
             for t, bucket in enumerate(buckets):
                 rotated = rotate(some, t)
@@ -74,13 +83,16 @@ def _search(k: int, tables: int, probes: int):
                 np.put_along_axis(probed, nearest_axes(rotated, probes), True, axis=1)
                 met |= probed[:, bucket]
             for i, candidates in enumerate(met, start):
-                others = ids != query_ids[i]
-                near = np.flatnonzero(candidates & others)
-                if len(near) < k:  # too few met: compare with all
-                    near = np.flatnonzero(others)
-                scores = np.einsum("ij,j->i", vectors[near], queries[i])
-                top = best(scores, ids[near], k)
-                yield int(query_ids[i]), ids[near[top]], scores[top]
+                near = np.flatnonzero(candidates & (ids != query_ids[i]))
+                yield _ranked(asked[i], query_ids[i], near, ids, vectors, k)
+    return search
+
+
+def _compare_all(k: int):
+    def search(queries: pa.Table, chunk: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        ids, vectors = chunk["id"].to_numpy(), matrix(chunk["vector"])
+        for query_id, query in zip(queries["id"].to_numpy(), matrix(queries["vector"])):
+            yield _ranked(query, query_id, np.flatnonzero(ids != query_id), ids, vectors, k)
     return search
 
 
@@ -91,7 +103,8 @@ def near_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, tables: int =
     there are fewer.
 
     More ``tables`` and ``probes`` find more of the true neighbours and take
-    longer.  Vectors are equally long.  A query's own row, found by its id, is
+    longer.  Queries whose buckets hold fewer than k rows in the whole table are
+    compared with every row.  Vectors are equally long.  A query's own row, found by its id, is
     no candidate.  Rows and queries whose vector is null, empty, zero or holds
     a null or non-finite number take no part, nor do rows without an id.  Rows
     that repeat an id count as often as they occur; a query that repeats is
@@ -100,5 +113,14 @@ def near_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, tables: int =
         return finite_vectors(some, row_id, vector).where(F.exists("vector", lambda x: x != 0))
 
     index = in_chunks(cut_lineage(without_surplus_copies(usable(rows), k)), ROWS_PER_CHUNK)
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    longest, shortest = index.agg(F.max(squared), F.min(squared)).first()
+    if longest is not None and longest - shortest <= 1e-3 * longest:
+        longest = None
     asked = usable(queries).dropDuplicates(["id"])
-    return search_in_blocks(index, asked, k, _search(k, tables, probes), "double")
+    found = cut_lineage(search_in_blocks(index, for_every_chunk(asked, index), k,
+                                         _probe(k, tables, probes, longest), "double"))
+    full = found.where(F.col("rank") == k).select("query_id")
+    few = asked.join(full, asked["id"] == full["query_id"], "left_anti")
+    compared = search_in_blocks(index, for_every_chunk(few, index), k, _compare_all(k), "double")
+    return found.join(full, "query_id", "left_semi").select(*compared.columns).unionByName(compared)

@@ -9,27 +9,35 @@ inequality rule out most entries of a page before any distance is computed.
 
 Distances order rows like inner products once each vector gets one coordinate
 more that makes all equally long; a query gets 0 there.
+
+The index is one such tree whose top page, a bounded number of pivots, is known
+to every task.  Each row lies below its nearest pivot.  A query first searches
+below its own nearest pivot, and then only below those whose radius lets them
+hold a row as good as the k-th best found there.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from biograph.llm.vector_search import (best, finite_vectors, in_chunks, matrix, search_in_blocks,
+from biograph.llm.vector_search import (best, best_rows, finite_vectors, matrix, search_in_blocks,
                                         without_surplus_copies)
 from biograph.session import cut_lineage
 
-PAGE_ENTRIES = 2048
+PAGE_ENTRIES = 128
 ROWS_PER_TREE = 8192
+MOST_PIVOTS = 1024
 # Distances are rounded; a bound within this share of another counts as equal.
 SLACK = 1e-9
 
-_PAGES = ("chunk int, page int, leaf boolean, ids array<long>, vectors array<double>, "
+_PAGES = ("chunk long, page int, leaf boolean, ids array<long>, vectors array<double>, "
           "radii array<double>, to_parent array<double>")
 
 
@@ -75,23 +83,28 @@ def _tree_pages(rows: pa.Table) -> pa.Table:
     columns = {"chunk": [rows["chunk"][0].as_py()] * len(pages)}
     columns |= {name: [p[name] for p in pages] for name in pages[0]}
     return pa.table(columns, pa.schema([
-        ("chunk", pa.int32()), ("page", pa.int32()), ("leaf", pa.bool_()),
+        ("chunk", pa.int64()), ("page", pa.int32()), ("leaf", pa.bool_()),
         ("ids", pa.list_(pa.int64())), *[(n, pa.list_(pa.float64()))
                                          for n in ("vectors", "radii", "to_parent")]]))
 
 
-def best_first(query: np.ndarray, query_id: int, pages: list[tuple],
-               k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the k best rows of one tree for a query."""
+def best_first(query: np.ndarray, query_id: int, pages: list[tuple], k: int,
+               least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the k best rows of one tree for a query, without
+    those whose product is below ``least``."""
     ids, scores = np.zeros(0, np.int64), np.zeros(0)
     length = query @ query
     whole = pages[0][2][0] @ pages[0][2][0]  # the squared length that all rows have
     asked = np.append(query, 0.0)
-    furthest, worst = np.inf, -np.inf
+
+    def distance_of(product: float) -> float:
+        return np.sqrt(max(0.0, length + whole - 2 * product)) + SLACK * (1 + np.sqrt(length + whole))
+
+    furthest, worst = distance_of(least), least - 0.5  # ties may have smaller ids
     waiting: list[tuple[float, int, float]] = [(0.0, 0, np.nan)]
     while waiting:
-        least, page, to_centre = heapq.heappop(waiting)
-        if least > furthest:
+        nearest, page, to_centre = heapq.heappop(waiting)
+        if nearest > furthest:
             break
         leaf, below, vectors, radii, to_parent = pages[page]
         if to_centre == to_centre and furthest < np.inf:
@@ -108,9 +121,7 @@ def best_first(query: np.ndarray, query_id: int, pages: list[tuple],
             top = best(scores, ids, k)
             ids, scores = ids[top], scores[top]
             if len(ids) == k:
-                worst = scores[-1] - 0.5  # ties may have smaller ids
-                furthest = np.sqrt(max(0.0, length + whole - 2 * scores[-1])) \
-                    + SLACK * (1 + np.sqrt(length + whole))
+                furthest, worst = distance_of(scores[-1]), scores[-1] - 0.5
         else:
             distances = np.sqrt(np.maximum(0.0, length + whole - 2 * products))
             bounds = np.maximum(0.0, distances - radii)
@@ -120,18 +131,60 @@ def best_first(query: np.ndarray, query_id: int, pages: list[tuple],
 
 
 def _search(k: int):
-    def search(query_ids: np.ndarray, queries: np.ndarray,
-               chunk: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        width = queries.shape[1] + 1
+    def search(queries: pa.Table, chunk: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        vectors = matrix(queries["vector"])
+        width = vectors.shape[1] + 1
         pages = [(r["leaf"], np.array(r["ids"]), np.array(r["vectors"]).reshape(-1, width),
                   np.array(r["radii"]), np.array(r["to_parent"]))
                  for r in chunk.sort_by("page").to_pylist()]
-        for query_id, query in zip(query_ids.tolist(), queries):
-            ids, scores = best_first(query, query_id, pages, k)
+        for query_id, query, least in zip(queries["id"].to_pylist(), vectors, queries["least"].to_pylist()):
+            ids, scores = best_first(query, query_id, pages, k, least)
             yield query_id, ids, np.rint(scores).astype(np.int64)
     return search
 
 
+def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.argmax(vectors @ pivots.T - (pivots ** 2).sum(axis=1) / 2, axis=1)
+
+
+def _below_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``vectors`` with the number of their nearest pivot and the distance to it."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch])
+            at = matrix(rows["vector"])
+            pivot = _nearest(at, pivots)
+            rows = rows.append_column("pivot", pa.array(pivot, pa.int32())) \
+                .append_column("to_pivot", pa.array(_distances(at, pivots[pivot])))
+            yield from rows.to_batches()
+
+    return vectors.mapInArrow(place, "id long, vector array<double>, pivot int, to_pivot double")
+
+
+def _sent(queries: DataFrame, pivots: np.ndarray, radii: np.ndarray, home: bool) -> DataFrame:
+    """(id, vector, least, pivot): ``queries`` with their nearest pivot, or with
+    all others below which a product of ``least`` or more is possible."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch])
+            asked = matrix(rows["vector"])
+            own = _nearest(asked, pivots)[:, None] == np.arange(len(pivots))
+            if home:
+                chosen = own
+            else:
+                # For a row x below pivot p: q.x = q.p + q.(x - p) <= q.p + |q| radius
+                reach = np.linalg.norm(asked, axis=1)[:, None] * radii
+                products = asked @ pivots.T
+                possible = products + reach + SLACK * (1 + np.abs(products) + reach)
+                chosen = (possible >= rows["least"].to_numpy()[:, None]) & ~own
+            query, pivot = np.nonzero(chosen)
+            yield from rows.take(pa.array(query)).append_column("pivot", pa.array(pivot, pa.int32())).to_batches()
+
+    return queries.mapInArrow(send, "id long, vector array<double>, least double, pivot int")
+
+
 def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20, row_id: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k rows with the
@@ -143,8 +196,35 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20, row_id:
     non-finite number take no part, nor do rows without an id.  Rows that
     repeat an id count as often as they occur; a query that repeats is answered
     once over.  Other columns are left behind."""
-    index = in_chunks(cut_lineage(without_surplus_copies(finite_vectors(rows, row_id, vector), k)),
-                      ROWS_PER_TREE)
-    pages = cut_lineage(index.groupBy("chunk").applyInArrow(_tree_pages, _PAGES))
+    vectors = cut_lineage(without_surplus_copies(finite_vectors(rows, row_id, vector), k))
+    wanted = min(MOST_PIVOTS, max(1, math.ceil(2 * vectors.count() / ROWS_PER_TREE)))
+    pivots = np.array([r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()])
+    if not len(pivots):
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    placed = cut_lineage(_below_pivots(vectors, pivots))
+    # Many rows below one pivot make several trees.
+    trees = cut_lineage(placed.groupBy("pivot").agg(
+        F.max("to_pivot").alias("radius"), F.ceil(F.count("*") / ROWS_PER_TREE).alias("trees")))
+    radii = np.full(len(pivots), -np.inf)
+    for r in trees.collect():
+        radii[r.pivot] = r.radius
+    trees = F.broadcast(trees.select("pivot", "trees"))  # at most one row a pivot
+
+    def chunk(tree: Column) -> Column:
+        return (F.col("pivot") + MOST_PIVOTS * tree).cast("long")
+
+    pages = cut_lineage(
+        placed.join(trees, "pivot").select("id", "vector", chunk(F.pmod(F.xxhash64("id"), "trees")).alias("chunk"))
+        .groupBy("chunk").applyInArrow(_tree_pages, _PAGES))
+
+    def search(queries: DataFrame, home: bool) -> DataFrame:
+        sent = _sent(queries.select("id", "vector", "least"), pivots, radii, home).join(trees, "pivot") \
+            .withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
+        return search_in_blocks(pages, sent.select("id", "vector", "least", chunk(F.col("tree")).alias("chunk")),
+                                k, _search(k), "long")
+
     asked = finite_vectors(queries, row_id, vector).dropDuplicates(["id"])
-    return search_in_blocks(pages, asked, k, _search(k), "long")
+    near = cut_lineage(search(asked.withColumn("least", F.lit(-float("inf"))), home=True))
+    kth = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least"))
+    asked = asked.join(kth, "id", "left").fillna(-float("inf"), ["least"])
+    return best_rows(near.drop("rank").unionByName(search(asked, home=False).drop("rank")), k)

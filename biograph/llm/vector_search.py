@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 QUERIES_PER_BLOCK = 4096
 
-# (query ids, query vectors, chunk of the index) -> (query id, row ids, scores)
-Search = Callable[[np.ndarray, np.ndarray, pa.Table],
-                  Iterator[tuple[int, np.ndarray, np.ndarray]]]
+# (queries, chunk of the index) -> (query id, row ids, scores)
+Search = Callable[[pa.Table, pa.Table], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
 def finite_vectors(rows: DataFrame, row_id: str, vector: str) -> DataFrame:
@@ -60,22 +59,32 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
-def search_in_blocks(index: DataFrame, queries: DataFrame, k: int, search: Search,
+def for_every_chunk(queries: DataFrame, index: DataFrame) -> DataFrame:
+    """``queries`` once for each chunk of the index."""
+    chunks = index.select("chunk").distinct().agg(F.collect_list("chunk").alias("chunks"))
+    return queries.join(F.broadcast(chunks)).withColumn("chunk", F.explode("chunks")).drop("chunks")
+
+
+def best_rows(found: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's k highest scores, ties to
+    smaller ids."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+        .select("query_id", "rank", "vec_id", "score")
+
+
+def search_in_blocks(index: DataFrame, asked: DataFrame, k: int, search: Search,
                      score_type: str) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k best rows of the whole index for
-    each query, by ``search`` over every chunk.  ``index`` has a column
-    ``chunk``; ``queries`` are (id, vector)."""
-    blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
-    chunks = index.select("chunk").distinct()
+    """(query_id, rank, vec_id, score): the k best rows for each query, by
+    ``search`` over the chunks that it is sent to.  ``index`` has a column
+    ``chunk``; ``asked`` are (id, vector, chunk) and what else the search reads,
+    one row for each chunk to search."""
+    blocks = max(1, math.ceil(asked.select("id").distinct().count() / QUERIES_PER_BLOCK))
     index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")) \
-        .join(F.broadcast(chunks.agg(F.collect_list("chunk").alias("chunks")))) \
-        .withColumn("chunk", F.explode("chunks")).drop("chunks")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
 
     def found(queries: pa.Table, chunk: pa.Table) -> pa.Table:
-        out = []
-        if queries.num_rows and chunk.num_rows:
-            out = list(search(queries["id"].to_numpy(), matrix(queries["vector"]), chunk))
+        out = list(search(queries, chunk)) if queries.num_rows and chunk.num_rows else []
         return pa.table({
             "query_id": np.repeat(np.array([q for q, _, _ in out], np.int64),
                                   np.array([len(ids) for _, ids, _ in out], np.int64)),
@@ -85,6 +94,4 @@ def search_in_blocks(index: DataFrame, queries: DataFrame, k: int, search: Searc
     kind = {"long": np.int64, "double": np.float64}[score_type]
     near = asked.groupBy("chunk", "block").cogroup(index.groupBy("chunk", "block")) \
         .applyInArrow(found, f"query_id long, vec_id long, score {score_type}")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    return best_rows(near, k)

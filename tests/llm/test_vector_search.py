@@ -32,7 +32,7 @@ def found(df):
     return out
 
 
-@pytest.mark.parametrize("page, tree", [(8, 100), (2048, 8192)])
+@pytest.mark.parametrize("page, tree", [(8, 100), (128, 8192)])
 def test_trees_find_the_exact_best_with_ties(spark, monkeypatch, page, tree):
     monkeypatch.setattr(metric_tree, "PAGE_ENTRIES", page)
     monkeypatch.setattr(metric_tree, "ROWS_PER_TREE", tree)
@@ -66,6 +66,39 @@ def test_trees_built_in_pages_rule_nothing_out_wrongly():
         assert found_ids.tolist() == order
 
 
+def test_trees_rule_out_most_rows_of_other_clusters():
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-60, 61, (50, 16))
+    vectors = (centres[rng.integers(0, 50, 6000)] + rng.integers(-3, 4, (6000, 16))).astype(float)
+    squared = (vectors ** 2).sum(1)
+    level = np.column_stack([vectors, np.sqrt(squared.max() - squared)])
+
+    class Counted(list):
+        products = 0
+
+        def __getitem__(self, page):
+            self.products += len(super().__getitem__(page)[1])
+            return super().__getitem__(page)
+
+    pages = Counted((p["leaf"], p["ids"], p["vectors"].reshape(-1, 17), p["radii"], p["to_parent"])
+                    for p in metric_tree.build_pages(np.arange(6000), level))
+    for q in range(0, 6000, 60):
+        found_ids, scores = metric_tree.best_first(vectors[q], q, pages, 20)
+        expected = np.delete(vectors @ vectors[q], q)
+        assert scores.tolist() == np.sort(expected)[:-21:-1].tolist()
+    assert pages.products < 0.3 * 100 * 6000
+
+
+def test_queries_whose_buckets_hold_too_few_rows_meet_all(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(300, 16))
+    df = table(spark, np.arange(300), vectors)
+    got = found(cross_polytope.near_vectors(df, df.where("vec_id % 50 = 0"), k=20, tables=1, probes=1))
+    expected = plain(np.arange(300), vectors, 50, 20)
+    exact = [q for q in got if [i for i, _ in got[q]] == [i for i, _ in expected[q]]]
+    assert all(len(rows) == 20 for rows in got.values()) and exact
+
+
 def test_hashing_finds_nine_of_ten_neighbours(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
