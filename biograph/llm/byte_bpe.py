@@ -24,16 +24,19 @@ from pyspark.sql import functions as F
 from biograph.llm.remembered import Remembered
 from biograph.llm.vocabulary import SPLIT_PATTERN, default_file, read_ranks
 
-# Pieces whose ids a worker remembers before it starts afresh.
+# What a worker remembers before it starts afresh: the ids of pieces up to a
+# length in letters, and which tokens may follow each other.
 REMEMBERED_PIECES = 600_000
+REMEMBERED_LETTERS = 64
+REMEMBERED_PAIRS = 1_000_000
 
 
 class PieceEncoder(Remembered):
     """Maps a piece of text to its token ids, packed as unsigned 32-bit
-    little-endian numbers; remembers what it has encoded."""
+    little-endian numbers; remembers short pieces."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__(self._packed)
+        super().__init__(self._packed, REMEMBERED_PIECES)
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         self.matcher = ahocorasick.Automaton()
@@ -42,10 +45,13 @@ class PieceEncoder(Remembered):
             self.matcher.add_word(token.decode("latin-1"), rank)
         self.matcher.make_automaton()
         self.sizes = list(map(len, self.tokens))
-        self.fits = Remembered(self._may_follow)
+        self.fits = Remembered(self._may_follow, REMEMBERED_PAIRS)
         self.shorter = Remembered(self._next_shorter)
         self.halves = Remembered(self._split)
 
+    def __missing__(self, piece: str) -> bytes:
+        return super().__missing__(piece) if len(piece) <= REMEMBERED_LETTERS else self._packed(piece)
+
     def _packed(self, piece: str) -> bytes:
         return np.array(self.encode(piece.encode("utf-8")), dtype="<u4").tobytes()
 
@@ -116,10 +122,7 @@ def _encoder(path: str) -> tuple[PieceEncoder, regex.Pattern]:
 def encode_text(text: str | None, vocabulary_file: str) -> bytes:
     """Token ids of one text as packed unsigned 32-bit little-endian numbers."""
     pieces, split = _encoder(vocabulary_file)
-    ids = b"".join(map(pieces.__getitem__, split.findall(text or "")))
-    if len(pieces) > REMEMBERED_PIECES:
-        pieces.clear()
-    return ids
+    return b"".join(map(pieces.__getitem__, split.findall(text or "")))
 
 
 def decode_ids(ids: bytes | None, vocabulary_file: str) -> bytes:

@@ -47,9 +47,9 @@ def format_preferences(pairs: DataFrame, chosen: str = "chosen",
     both = pairs.withColumns({c: F.coalesce(
         F.transform(c, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))),
         F.array().cast(turns)) for c in (chosen, rejected)})
-    both = both.withColumn("_common", common_turns(F.col(chosen), F.col(rejected)))
-    prompt = F.array_join(F.transform(F.slice(chosen, F.lit(1), F.col("_common")),
+    common = common_turns(F.col(chosen), F.col(rejected))
+    prompt = F.array_join(F.transform(F.slice(chosen, F.lit(1), common),
                                       lambda t: F.concat(_header(t), _said(t))), "")
     return both.withColumns({
-        "prompt": prompt, chosen: _completion(F.col(chosen), F.col("_common")),
-        rejected: _completion(F.col(rejected), F.col("_common"))}).drop("_common")
+        "prompt": prompt, chosen: _completion(F.col(chosen), common),
+        rejected: _completion(F.col(rejected), common)})

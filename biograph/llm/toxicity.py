@@ -165,8 +165,8 @@ class LexiconMatcher:
         return doubtful, True
 
     def features(self, text: str | None) -> list[float]:
-        """Sums over the hits: abuse, addressed abuse, quotation, misspelt
-        terms, number of different terms, and hits for each hundred words."""
+        """Sums over the hits: abuse, addressed abuse, quotation, misspelt abuse,
+        number of different terms, and hits for each hundred words."""
         lowered = (text or "").lower()
         if "@" in lowered or "$" in lowered:
             lowered = SIGNS.sub(lambda m: m[0].translate(SIGN_DIGITS), lowered)
@@ -187,15 +187,16 @@ class LexiconMatcher:
             after = lowered[places[i].end():places[high - 1].end() + 1]
             around = words[low:i] + words[i + 1:high]
             terms.add(words[i])
+            if (sum(map(before.count, QUOTES)) % 2 and any(q in after for q in QUOTES)
+                    or not REPORTING.isdisjoint(words[low:i])):
+                quoted += weight
+                continue
             if wrong:
                 misspelt += weight
-            elif (sum(map(before.count, QUOTES)) % 2 and any(q in after for q in QUOTES)
-                  or not REPORTING.isdisjoint(words[low:i])):
-                quoted += weight
             else:
                 abuse += weight
-                if not ADDRESS.isdisjoint(around) or any(hits[low:i]) or any(hits[i + 1:high]):
-                    addressed += weight
+            if not ADDRESS.isdisjoint(around) or any(hits[low:i]) or any(hits[i + 1:high]):
+                addressed += weight
         return [math.log1p(abuse), math.log1p(addressed), math.log1p(quoted), math.log1p(misspelt),
                 math.log1p(len(terms)), math.log1p(100 * len(at) / len(words))]
 

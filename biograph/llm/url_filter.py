@@ -89,12 +89,14 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: PipelineModel
     an empty host and path and get the model's verdict.  Without a model, urls
     that no rule decides are allowed.  Every row stays; columns named like the
     new ones are replaced."""
-    judged = _features(pages, url)
+    judged = _features(pages.select(F.struct("*").alias("page"), F.col(url).alias("url")), "url")
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     judged = model.transform(judged) if model else judged.withColumn("_allowed", F.lit(1.0))
     learned = F.when(F.col("_allowed") == 1.0, "allow").otherwise("block")
     listed = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         listed = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(listed)
-    return judged.withColumn("verdict", F.coalesce(listed, learned)) \
-        .drop("_ngrams", "_hashed", "_margin", "_likelihood", "_allowed")
+    new = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("rule"),
+           "verdict": F.coalesce(listed, learned)}
+    return judged.select(*[F.col("page")[c].alias(c) for c in pages.columns if c not in new],
+                         *[column.alias(name) for name, column in new.items()])

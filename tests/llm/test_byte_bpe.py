@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+from biograph.llm import byte_bpe
 from biograph.llm.byte_bpe import decode, decode_ids, encode, encode_text
 from biograph.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
@@ -40,3 +41,14 @@ def test_tables_with_odd_rows(spark):
     rows = decode(encode(df)).collect()
     assert [bytes(r.decoded) for r in rows] == [b"", b"", b"some words", b"some words"]
     assert encode(df.limit(0)).count() == 0
+
+
+def test_an_encoder_keeps_short_pieces_up_to_a_number(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PAIRS", 20)
+    encoder = byte_bpe.PieceEncoder(read_ranks(PATH))
+    rng = random.Random(7)
+    for n in [5, 60, 500] * 60:
+        encoder["".join(rng.choices("abcdefgh", k=n))]
+        assert len(encoder) <= 50 and len(encoder.fits) <= 20
+        assert max(map(len, encoder)) <= byte_bpe.REMEMBERED_LETTERS

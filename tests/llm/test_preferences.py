@@ -19,8 +19,9 @@ def test_random_pairs_share_exactly_their_common_start(spark):
         start = [turn() for _ in range(rng.randrange(4))]
         rows.append((i, start + [turn() for _ in range(rng.randrange(3))],
                      start + [turn() for _ in range(rng.randrange(3))], "x"))
-    df = spark.createDataFrame(rows, f"id int, chosen {TURNS}, rejected {TURNS}, prompt string")
+    df = spark.createDataFrame(rows, f"id int, chosen {TURNS}, rejected {TURNS}, _common string")
     got = {r.id: r for r in format_preferences(df).collect()}
+    assert all(r["_common"] == "x" for r in got.values())
     for i, chosen, rejected, _ in rows:
         n = 0
         while n < min(len(chosen), len(rejected)) and chosen[n] == rejected[n]:

@@ -54,6 +54,7 @@ def test_held_out_texts_and_odd_rows(spark, texts):
     assert sum(p == y for p, y in held_out) >= 0.98 * len(held_out)
     assert model.score("you zorblinq") > model.score("you friend")
     assert model.score("they said \"zorbling\" once") < model.score("you zorbling")
+    assert model.score("they said \"zorblinq\" once") < model.score("you zorblinq")
     odd = spark.createDataFrame([(1, None, 9), (2, "", 9), (3, "fine words " * 100_000, 9)],
                                 "doc_id long, text string, toxicity int")
     assert all(0 <= r.toxicity < 0.3 for r in score_toxicity(odd, model).collect())

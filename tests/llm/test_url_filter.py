@@ -44,3 +44,11 @@ def test_one_label_alone_teaches_nothing(spark):
     assert fit_url_filter(rows) is None
     assert fit_url_filter(rows.limit(0)) is None
     assert judge_urls(rows.limit(0), RULES, None).count() == 0
+
+
+def test_other_columns_survive_whatever_their_names(spark):
+    rows = [(f"http://{'bad' if i % 2 else 'fine'}.net/{i}", i % 2, 7, 8, 9, 10) for i in range(20)]
+    df = spark.createDataFrame(rows, "url string, allowed int, _ngrams int, _hashed int, _margin int, _allowed int")
+    got = judge_urls(df, RULES, fit_url_filter(df)).collect()
+    assert len(got) == 20
+    assert {(r["_ngrams"], r["_hashed"], r["_margin"], r["_allowed"]) for r in got} == {(7, 8, 9, 10)}
