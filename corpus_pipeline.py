@@ -21,13 +21,15 @@ from biograph.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model learned from the folder's labels doesn't
-    count as toxic."""
-    scored = toxicity.score_toxicity(docs, jobs.learn_toxicity(spark, sf_dir), into="_toxicity")
-    return scored.where(F.col("_toxicity") < jobs.TOXIC_FROM).drop("_toxicity")
+    count as toxic.  Null and empty texts stay."""
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    scored = toxicity.score_toxicity(whole, jobs.learn_toxicity(spark, sf_dir), into="score")
+    return scored.where(F.col("score") < jobs.TOXIC_FROM).select("document.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that occur earlier."""
+    """The documents without passages that occur earlier.  Every row stays, null
+    and empty texts as they are."""
     cut = line_dedup.remove_repeated_lines(docs)
     changed = F.col("lines_removed") > 0
     return cut.select(*[
@@ -38,14 +40,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id,
     and of different texts with that id the one with the smallest hash.  Rows
-    without an id come last."""
+    without an id come last.  Null texts and texts without words form a group."""
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("a"),
                    F.xxhash64(F.lit(1), "text").alias("b"))
-    keyed = docs.withColumn("_row", row)
-    groups = simhash.near_duplicate_groups(keyed, "_row", shingle_words=4, max_bits=4)
-    first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    keyed = docs.select(F.struct("*").alias("document"), "text", row.alias("row"))
+    groups = simhash.near_duplicate_groups(keyed, "row", shingle_words=4, max_bits=4)
+    first = groups.where(F.col("row") == F.col("component_id")).select("row").distinct()
     # Rows that repeat an id and its text share a key; one of them is enough.
-    return keyed.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(*docs.columns)
+    return keyed.dropDuplicates(["row"]).join(first, "row", "left_semi").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed sequences."""
+    """All stages over the folder's documents; returns the packed sequences, none
+    for an empty table."""
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
