@@ -45,8 +45,8 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     rows = [(1, a), (2, a), (2, b),  # an id on two texts, one of them a copy
             (3, c), (3, c), (4, c),  # repeated rows of the smallest id
             (None, d), (None, d), (None, e), (5, e), (None, None), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, row int").repartition(4)
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
-        [(1, a), (2, b), (3, c), (None, d), (5, e), (None, None)], key=repr)
+        [(1, a, 7), (2, b, 7), (3, c, 7), (None, d, 7), (5, e, 7), (None, None, 7)], key=repr)
