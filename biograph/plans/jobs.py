@@ -20,6 +20,7 @@ from biograph.operators import nodes as nod
 from biograph.operators import paths as pth
 from biograph.operators import profile_history as hist
 from biograph.operators import profiles as prof
+from biograph.operators import relevance
 from biograph.operators import signatures as sig
 from biograph.operators import similarity as sim
 from biograph.operators.id_repairs import unknown_id_repairs as unknown_ids
@@ -467,6 +468,10 @@ def node_embeddings(spark, data_dir):
     return emb.node_embeddings(*_graph(spark, data_dir))
 
 
+def nearest_nodes(spark, data_dir):
+    return relevance.nearest_nodes(*_graph(spark, data_dir))
+
+
 def core_numbers(spark, data_dir):
     return density.core_numbers(*_graph(spark, data_dir))
 
