@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograph.operators import algorithms as alg
+from biograph.operators import backtest
 from biograph.operators import degrees as deg
 from biograph.operators import density
 from biograph.operators import edges as edg
@@ -468,6 +469,10 @@ def node_embeddings(spark, data_dir):
     return emb.node_embeddings(*_graph(spark, data_dir))
 
 
+def candidate_backtest(spark, data_dir):
+    return backtest.candidate_backtest(_nodes(spark, data_dir), _edges(spark, data_dir))
+
+
 def nearest_nodes(spark, data_dir):
     return relevance.nearest_nodes(*_graph(spark, data_dir))
 

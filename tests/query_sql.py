@@ -1,5 +1,6 @@
 """Pairs of (job, reference SQL) for every query whose rows SQL can state."""
 
+from biograph.operators import backtest
 from biograph.operators import degrees as deg
 from biograph.operators import density
 from biograph.operators import edges as edg
@@ -15,6 +16,7 @@ from biograph.plans import jobs
 from biograph.sources import export, graph_export, tsv
 
 QUERIES = {
+    "candidate_backtest": (jobs.candidate_backtest, backtest.CANDIDATE_BACKTEST_SQL),
     "scan_edges_strict": (jobs.scan_edges_strict, tsv.SCAN_EDGES_STRICT_SQL),
     "scan_nodes_positional": (jobs.scan_nodes_positional, tsv.SCAN_NODES_POSITIONAL_SQL),
     "upsert_nodes": (jobs.upsert_nodes, nod.UPSERT_NODES_SQL),
