@@ -23,7 +23,10 @@ def _load(lines, nodes):
 @pytest.mark.parametrize("check, expected", [
     (_load, {("a", "x", "b"), ("c", "y", "c")}),
     (edg.drop_dangling_edges, {LINES[0], LINES[2], LINES[5], LINES[8]}),
-], ids=["graph_edges", "drop_dangling_edges"])
+    (edg.quarantine_bad_edges, {
+        (*LINES[3], "unknown_target"), (*LINES[4], "unknown_source"), (*LINES[5], "missing_field"),
+        (*LINES[6], "missing_field"), (*LINES[7], "empty_code"), (*LINES[9], "unknown_source")}),
+], ids=["graph_edges", "drop_dangling_edges", "quarantine_bad_edges"])
 @pytest.mark.parametrize("threshold", ["1", "-1"])  # node ids too large for a broadcast; no broadcasts at all
 def test_rows_are_checked_where_they_lie(spark, tables, check, expected, threshold):
     before = spark.conf.get(THRESHOLD)
