@@ -20,13 +20,19 @@ def _load(lines, nodes):
     return edg.graph_edges(lines, nodes)
 
 
+def _by_round(lines, nodes):
+    first = nodes.selectExpr("id", "if(id = 'b', 3L, 1L) as r")
+    return edg.after_their_nodes(lines.selectExpr("source", "metaedge", "target", "line_no as round"), first).distinct()
+
+
 @pytest.mark.parametrize("check, expected", [
     (_load, {("a", "x", "b"), ("c", "y", "c")}),
     (edg.drop_dangling_edges, {LINES[0], LINES[2], LINES[5], LINES[8]}),
     (edg.quarantine_bad_edges, {
         (*LINES[3], "unknown_target"), (*LINES[4], "unknown_source"), (*LINES[5], "missing_field"),
         (*LINES[6], "missing_field"), (*LINES[7], "empty_code"), (*LINES[9], "unknown_source")}),
-], ids=["graph_edges", "drop_dangling_edges", "quarantine_bad_edges"])
+    (_by_round, {("a", None, "b", 5), ("c", "y", "c", 8)}),
+], ids=["graph_edges", "drop_dangling_edges", "quarantine_bad_edges", "after_their_nodes"])
 @pytest.mark.parametrize("threshold", ["1", "-1"])  # node ids too large for a broadcast; no broadcasts at all
 def test_rows_are_checked_where_they_lie(spark, tables, check, expected, threshold):
     before = spark.conf.get(THRESHOLD)
