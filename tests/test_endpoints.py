@@ -1,6 +1,7 @@
 """Edges are checked against the nodes without being shuffled for it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from biograph.operators import edges as edg
 
@@ -45,3 +46,14 @@ def test_rows_are_checked_where_they_lie(spark, tables, check, expected, thresho
         spark.conf.set(THRESHOLD, before)
     assert len(rows) == len(set(rows)) and set(rows) == expected
     assert threshold == "-1" or "SortMergeJoin" not in plan
+
+
+def test_tasks_that_read_edges_remember_no_rows(spark):
+    """A table of all rows that a task has seen takes many times the memory of its
+    share of the files."""
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("source"), F.lit("x").alias("metaedge"),
+                                    F.lit("1").alias("target"))
+    kept = edg.keep_known_endpoints(rows.union(rows), rows.select(F.col("source").alias("id")))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+    assert kept.count() == 1000
