@@ -30,7 +30,7 @@ def stream_metaedge_counts(spark: SparkSession, edge_stream: DataFrame, log_dir:
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(append_updates(log_dir)))
-    return run(writer, available_now)
+    return run(spark, writer, available_now)
 
 
 def metaedge_counts(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_compound_degrees(spark: SparkSession, edge_stream: DataFrame, log_dir
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(append_updates(log_dir)))
-    return run(writer, available_now)
+    return run(spark, writer, available_now)
 
 
 def compound_degree_counts(spark: SparkSession, log_dir: str) -> DataFrame:

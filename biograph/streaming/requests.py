@@ -24,7 +24,7 @@ def stream_profile_requests(spark: SparkSession, request_stream: DataFrame,
     answers = answer_profile_requests(request_stream, cut_lineage(summaries))
     writer = (answers.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", answers_dir))
-    return run(writer, available_now)
+    return run(spark, writer, available_now)
 
 
 def answered_requests(spark: SparkSession, answers_dir: str) -> DataFrame:

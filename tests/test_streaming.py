@@ -84,6 +84,20 @@ def test_compound_degrees_stream(spark, dirs):
     assert got == spark_rows(deg.compound_degrees(all_rows(spark)))
 
 
+def test_new_streams_keep_state_on_disk(spark, dirs):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    try:
+        land(spark, dirs["land"], BATCHES[0], 0)
+        query = counts.stream_metaedge_counts(spark, stream(spark, dirs["land"]), dirs["out"], dirs["ckpt"])
+        assert "rocksdb" in str(query.lastProgress)
+        assert spark.conf.get(key, None) is None
+    finally:
+        if before is not None:
+            spark.conf.set(key, before)
+
+
 def test_metaedge_counts_stream(spark, dirs):
     for i, b in enumerate(BATCHES):
         land(spark, dirs["land"], b, i)
