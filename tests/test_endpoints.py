@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from biograph.operators import edges as edg
+from biograph.operators import joins
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 NODES = ["a", "b", "c"]
@@ -57,3 +58,11 @@ def test_tasks_that_read_edges_remember_no_rows(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
     assert kept.count() == 1000
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("source"), F.col("id").cast("string").alias("target"))
+    kept = edg.keep_known_endpoints(rows, rows.select(F.col("source").alias("id")))
+    assert kept.rdd.getNumPartitions() == 20
+    assert kept.count() == 1000
